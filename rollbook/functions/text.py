@@ -49,6 +49,49 @@ def matches_everything(term: Column) -> Column:
     return term.isNull() | (term == F.lit(""))
 
 
+def _segment_regex(segment: str) -> str:
+    # '_' is any one code point; every other character is itself, written as a
+    # code-point escape so no character can act as regex syntax.
+    return "".join("." if c == "_" else f"\\x{{{ord(c):x}}}" for c in segment)
+
+
+def term_predicate(folded: Column, term: str | None) -> Column:
+    """Whether an ASCII-folded name matches a literal search term.
+
+    ``'%' + t + '%'`` is a chain of fixed-length segments separated by ``%``.
+    Taking the leftmost occurrence of each segment in turn is exact for such a
+    chain. So:
+
+    * no segment at all (empty term, only ``%``): every name;
+    * segments of ``_`` only: the name is at least that many code points long;
+    * segments without ``_``: a chain of ``locate`` calls, each searching after
+      the end of the previous segment (one segment is a plain ``contains``);
+    * otherwise an anchored regex of atomic lazy segments, which never
+      backtracks, so long names cost linear time (the regex LIKE itself builds
+      can take quadratic time on them).
+    """
+    text = fold_ascii_text(term or "")
+    segments = [seg for seg in text.split("%") if seg]
+    if not segments:
+        return F.lit(True)
+    if all(set(seg) == {"_"} for seg in segments):
+        return F.length(folded) >= F.lit(sum(len(seg) for seg in segments))
+    if all("_" not in seg for seg in segments):
+        if len(segments) == 1:
+            return folded.contains(F.lit(segments[0]))
+        found = F.lit(True)
+        start = F.lit(1)
+        for seg in segments:
+            at = F.call_function("locate", F.lit(seg), folded, start)
+            found = found & (at > 0)
+            start = F.when(at > 0, at + F.lit(len(seg))).otherwise(F.lit(1))
+        return found
+    regex = "(?s)\\A" + "".join(f"(?>.*?{_segment_regex(seg)})" for seg in segments)
+    return folded.rlike(regex)
+
+
 def name_matches(name: Column | str, term: Column | str | None) -> Column:
-    """True where ``name`` is found by the search ``term``."""
-    return F.like(fold_ascii(name), like_pattern(term))
+    """True where ``name`` is found by the search ``term`` (a literal or a column)."""
+    if isinstance(term, Column):
+        return F.like(fold_ascii(name), like_pattern(term))
+    return term_predicate(fold_ascii(name), term)

@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.age import age_shown
-from rollbook.functions.text import fold_ascii, like_pattern, name_matches
+from rollbook.operators.parallel import spread
+from rollbook.functions.text import fold_ascii, like_pattern, name_matches, term_predicate
 
 # Terms broadcast in one slice of a multi-term search.
 MAX_BROADCAST_TERMS = 10_000
+# Term lists up to this size are searched with literal patterns, in chunks per expression.
+MAX_LITERAL_TERMS = 2_000
+LITERAL_CHUNK = 100
 
 
 def search_name(roster: DataFrame, term: str | None) -> DataFrame:
@@ -71,12 +75,48 @@ def _term_slices(terms: DataFrame, term_id: str, size: int) -> list[DataFrame]:
     return [sliced.where(F.col("_slice") == i).drop("_slice") for i in range(slices)]
 
 
+def _literal_matches(names: DataFrame, terms: list[tuple[int, str | None]], key_type) -> DataFrame:
+    """Pairs for a short list of terms, each pattern a literal compiled once per task."""
+    hits = [F.when(term_predicate(F.col("_folded"), term), F.lit(term_id).cast(key_type))
+            for term_id, term in terms]
+    return (
+        names.select("id", F.explode(F.array(*hits)).alias("term_id"))
+        .where(F.col("term_id").isNotNull())
+        .select("term_id", "id")
+    )
+
+
+def _literal_counts(names: DataFrame, terms: list[tuple[int, str | None]], key_type) -> DataFrame:
+    """``term_id, total`` in one aggregate pass: one conditional count per term, no pairs."""
+    counts = [F.count_if(term_predicate(F.col("_folded"), term)).alias(f"c{i}")
+              for i, (_, term) in enumerate(terms)]
+    wide = names.agg(*counts)
+    pairs = ", ".join(f"CAST({term_id} AS {key_type.simpleString()}), c{i}" for i, (term_id, _) in enumerate(terms))
+    return wide.selectExpr(f"stack({len(terms)}, {pairs}) AS (term_id, total)")
+
+
+def _small_term_list(terms: DataFrame):
+    """The terms as a list when there are at most MAX_LITERAL_TERMS of them, else None."""
+    probe = terms.select("term_id", "term").limit(MAX_LITERAL_TERMS + 1).collect()
+    if len(probe) > MAX_LITERAL_TERMS:
+        return None
+    return [(r["term_id"], r["term"]) for r in probe]
+
+
 def search_many(roster: DataFrame, terms: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
     """``term_id, id`` for every pair of term and roster row it finds.
 
-    Names are folded and patterns built once, before the join.
+    A term list of up to ``MAX_LITERAL_TERMS`` rows (checked with a bounded
+    ``limit``) becomes literal patterns, which Spark compiles once per task
+    instead of once per pair. A longer list is joined in broadcast slices.
     """
-    names = roster.select("id", fold_ascii(F.col("name")).alias("_folded"))
+    names = spread(roster.select("id", fold_ascii(F.col("name")).alias("_folded")))
+    key_type = terms.schema["term_id"].dataType
+    listed = _small_term_list(terms)
+    if listed == []:
+        return names.select(F.lit(None).cast(key_type).alias("term_id"), "id").limit(0)
+    if listed is not None:
+        return _literal_matches(names, listed, key_type)
     patterns = terms.select("term_id", like_pattern(F.col("term")).alias("_pattern"))
     parts = [
         names.join(F.broadcast(part), F.like(F.col("_folded"), F.col("_pattern"))).select("term_id", "id")
@@ -91,11 +131,19 @@ def search_many(roster: DataFrame, terms: DataFrame, max_broadcast_terms: int =
 def count_matches(roster: DataFrame, terms: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
     """``term_id, term, total`` for every term, 0 where nothing matches.
 
-    The pair count is aggregated in the same stage as the broadcast join, so
-    pairs are never shuffled, only one partial count per term and task.
+    A short term list is counted in a single aggregate pass with one
+    conditional count per term, so no pair is ever materialised. A long list
+    goes through :func:`search_many`, and its pair count is aggregated in the
+    same stage as the broadcast join: only one partial count per term and task
+    is shuffled.
     """
-    pairs = search_many(roster, terms, max_broadcast_terms)
-    totals = pairs.groupBy("term_id").agg(F.count(F.lit(1)).alias("total"))
+    listed = _small_term_list(terms)
+    if listed:
+        names = spread(roster.select(fold_ascii(F.col("name")).alias("_folded")))
+        totals = _literal_counts(names, listed, terms.schema["term_id"].dataType)
+    else:
+        pairs = search_many(roster, terms, max_broadcast_terms)
+        totals = pairs.groupBy("term_id").agg(F.count(F.lit(1)).alias("total"))
     return terms.join(totals, "term_id", "left").select(
         "term_id", "term", F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total")
     )

@@ -70,11 +70,15 @@ def requests_to_changes(parsed: DataFrame, with_views: bool = False) -> DataFram
     ).select(*CHANGE_COLUMNS)
 
 
-def replay_requests(roster: DataFrame, parsed: DataFrame, last_id: int,
+def replay_requests(roster: DataFrame, parsed: DataFrame, last_id: int, applied_up_to: int | None = None,
                     options: ApplyOptions = ApplyOptions()) -> ResolvedChanges:
-    """Resolve every write and view of the log in req_id order (nothing is stale)."""
+    """Resolve every write and view of the log in req_id order.
+
+    Requests at or below ``applied_up_to`` (a stream's position) are late and
+    come out as ``stale``; by default nothing is.
+    """
     changes = requests_to_changes(parsed, with_views=True)
-    return resolve_changes(roster, changes, last_id, None, probe_ops=("view",), options=options)
+    return resolve_changes(roster, changes, last_id, applied_up_to, probe_ops=("view",), options=options)
 
 
 def request_outcomes(parsed: DataFrame, resolved: ResolvedChanges) -> DataFrame:

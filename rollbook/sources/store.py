@@ -31,6 +31,7 @@ COUNTER_ROW = T.StructType(
         T.StructField("last_id", T.LongType()),
         T.StructField("last_seq", T.LongType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("position", T.LongType()),
     ]
 )
 
@@ -44,6 +45,7 @@ class RosterVersion:
     last_id: int
     last_seq: int
     batch_id: int | None
+    position: int | None = None
 
     @property
     def rows_path(self) -> str:
@@ -101,9 +103,10 @@ class RosterStore:
     def _load(self, number: int) -> RosterVersion:
         path = self.version_path(number)
         row = self.spark.read.schema(COUNTER_ROW).parquet(f"{path}/counter").collect()[0]
-        batch = row["batch_id"]
+        batch, position = row["batch_id"], row["position"]
         return RosterVersion(number, path, int(row["last_id"]), int(row["last_seq"]),
-                             None if batch is None else int(batch))
+                             None if batch is None else int(batch),
+                             None if position is None else int(position))
 
     def read_rows(self, version: RosterVersion | None = None) -> DataFrame:
         """Rows of ``version`` (default: latest) with the declared schema."""
@@ -142,12 +145,13 @@ class RosterStore:
         counter: DataFrame | tuple[int, int],
         batch_id: int | None = None,
         extra: dict[str, DataFrame] | None = None,
+        position: int | None = None,
     ) -> RosterVersion:
         """Write ``extra`` tables and ``rows`` as a new version, then commit the counter."""
         pending = self.begin()
         for name, frame in (extra or {}).items():
             pending.write(name, frame)
-        return pending.commit(rows, counter, batch_id)
+        return pending.commit(rows, counter, batch_id, position)
 
     def create_if_absent(self) -> RosterVersion:
         """Create an empty roster (last_id 0, last_seq -1) unless a version exists."""
@@ -172,7 +176,12 @@ class PendingVersion:
         return self.store.spark.read.schema(frame.schema).parquet(target)
 
     def commit(self, rows: DataFrame, counter: DataFrame | tuple[int, int],
-               batch_id: int | None = None) -> RosterVersion:
+               batch_id: int | None = None, position: int | None = None) -> RosterVersion:
+        """Write the rows, then the counter row that commits the version.
+
+        ``batch_id`` and ``position`` (the highest order key a stream has
+        applied) are saved with the counter for streaming jobs.
+        """
         spark = self.store.spark
         (rows.select(*S.ROSTER_COLUMNS)
              .sortWithinPartitions("id")
@@ -180,7 +189,8 @@ class PendingVersion:
         if isinstance(counter, tuple):
             counter = spark.createDataFrame([counter], S.COUNTER)
         (counter.select(F.col("last_id").cast("long"), F.col("last_seq").cast("long"),
-                        F.lit(batch_id).cast("long").alias("batch_id"))
+                        F.lit(batch_id).cast("long").alias("batch_id"),
+                        F.lit(position).cast("long").alias("position"))
                 .coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/counter"))
         number = int(self.path.rsplit(_PREFIX, 1)[1])
         return self.store._load(number)
