@@ -27,6 +27,8 @@ def coerce_age(text):
                 value = Decimal(t)
             except Exception:
                 value = None
+            if value is not None and value.is_zero():
+                return 0, None
             if value is not None and abs(value.adjusted()) < 5000 and value == value.to_integral_value():
                 as_int = int(value)
                 if -(2**63) <= as_int < 2**63:
