@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
-from rollbook.functions.age import age_shown, coerce_age_columns
+from rollbook.functions.age import age_shown, with_coerced_age
 from rollbook.functions.fields import all_present, all_present_nonempty, form_field
 from rollbook.functions.text import fold_ascii, like_pattern, name_matches
 
@@ -8,7 +8,7 @@ __all__ = [
     "age_shown",
     "all_present",
     "all_present_nonempty",
-    "coerce_age_columns",
+    "with_coerced_age",
     "fold_ascii",
     "form_field",
     "like_pattern",

@@ -16,7 +16,7 @@ digits only when it is whole and at most 19 digits long, then ``try_cast``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space trimmed from both ends: space, tab, LF, CR, form feed, vertical tab.
@@ -25,46 +25,54 @@ _EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
 _NUMERIC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _integer_value(text: Column) -> Column:
-    t = F.regexp_replace(text, _EDGE_SPACE, "")
-    numeric = t.rlike(_NUMERIC)
-    negative = F.substring(t, 1, 1) == F.lit("-")
-    int_part = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    frac_part = F.regexp_extract(t, r"^[+-]?[0-9]*\.?([0-9]*)", 1)
-    exp_text = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1)
-    exp_digits = F.regexp_replace(exp_text, r"^[+-]?0*", "")
+def with_coerced_age(
+    df: DataFrame, text_col: str = "age", age_col: str = "age", raw_col: str = "age_raw"
+) -> DataFrame:
+    """``df`` with ``age_col`` (BIGINT) and ``raw_col`` (text) typed from ``text_col``.
+
+    Null text gives two nulls; otherwise exactly one of the pair is set and the
+    raw column holds the text untouched. When ``age_col`` is ``text_col`` the
+    typed age replaces the text column in place.
+
+    Each intermediate (trimmed text, sign, digits, exponent, shift) is its own
+    column, computed once per row: written as one nested expression, the
+    shared pieces would be re-evaluated at every place they occur.
+    """
+    text = F.col(text_col)
+    trimmed = df.withColumn("_t", F.regexp_replace(text, _EDGE_SPACE, ""))
+    parts = trimmed.withColumns({
+        "_ok": F.col("_t").rlike(_NUMERIC),
+        "_neg": F.substring("_t", 1, 1) == F.lit("-"),
+        "_int": F.regexp_extract("_t", r"^[+-]?([0-9]*)", 1),
+        "_frac": F.regexp_extract("_t", r"^[+-]?[0-9]*\.?([0-9]*)", 1),
+        "_exp": F.regexp_extract("_t", r"[eE]([+-]?[0-9]+)$", 1),
+    })
     # Exponents beyond nine digits overflow any BIGINT or leave a fraction.
-    exp_small = F.length(exp_digits) <= 9
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(
-        F.when(exp_small, exp_text.try_cast("int"))
+    exp_small = F.length(F.regexp_replace("_exp", r"^[+-]?0*", "")) <= 9
+    numbers = parts.withColumns({
+        "_digits": F.regexp_replace(F.concat("_int", "_frac"), r"^0+", ""),
+        "_e": F.when(F.col("_exp") == "", F.lit(0)).when(exp_small, F.col("_exp").try_cast("int")),
+    })
+    core = numbers.withColumn("_core", F.regexp_replace("_digits", r"0+$", ""))
+    shifted = core.withColumn(
+        "_shift",
+        F.col("_e").cast("long") - F.length("_frac") + (F.length("_digits") - F.length("_core")),
     )
-    digits = F.regexp_replace(F.concat(int_part, frac_part), r"^0+", "")
-    core = F.regexp_replace(digits, r"0+$", "")
-    trailing_zeros = F.length(digits) - F.length(core)
-    shift = exponent.cast("long") - F.length(frac_part) + trailing_zeros
     padded = F.concat(
-        F.when(negative, F.lit("-")).otherwise(F.lit("")),
-        core,
-        F.repeat(F.lit("0"), F.least(F.greatest(shift, F.lit(0)), F.lit(19)).cast("int")),
+        F.when(F.col("_neg"), F.lit("-")).otherwise(F.lit("")),
+        F.col("_core"),
+        F.repeat(F.lit("0"), F.least(F.greatest(F.col("_shift"), F.lit(0)), F.lit(19)).cast("int")),
     )
-    fits = exponent.isNotNull() & (shift >= 0) & (F.length(core) + shift <= 19)
-    return (
-        F.when(~numeric, F.lit(None).cast("long"))
-        .when(digits == "", F.lit(0).cast("long"))
-        .when(fits, padded.try_cast("long"))
+    fits = F.col("_e").isNotNull() & (F.col("_shift") >= 0) & (F.length("_core") + F.col("_shift") <= 19)
+    typed = shifted.withColumn(
+        "_age",
+        F.when(text.isNull() | ~F.col("_ok"), F.lit(None).cast("long"))
+        .when(F.col("_digits") == "", F.lit(0).cast("long"))
+        .when(fits, padded.try_cast("long")),
     )
-
-
-def coerce_age_columns(text: Column | str) -> tuple[Column, Column]:
-    """``(age, age_raw)`` for a submitted age text column.
-
-    Null text gives two nulls; otherwise exactly one of the pair is set and
-    ``age_raw`` holds the text untouched.
-    """
-    text_col = F.col(text) if isinstance(text, str) else text
-    age = F.when(text_col.isNotNull(), _integer_value(text_col))
-    age_raw = F.when(text_col.isNotNull() & age.isNull(), text_col)
-    return age, age_raw
+    result = typed.withColumn(raw_col, F.when(text.isNotNull() & F.col("_age").isNull(), text))
+    result = result.withColumn(age_col, F.col("_age"))
+    return result.drop("_t", "_ok", "_neg", "_int", "_frac", "_exp", "_digits", "_e", "_core", "_shift", "_age")
 
 
 def age_shown(age: Column | str = "age", age_raw: Column | str = "age_raw") -> Column:

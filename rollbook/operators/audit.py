@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.age import coerce_age_columns
+from rollbook.functions.age import with_coerced_age
 
 CONTENT_COLUMNS = ["name", "age", "age_raw", "class_name"]
 
@@ -17,7 +17,8 @@ def validate_roster(roster: DataFrame, last_id: int) -> DataFrame:
     integer and belongs in ``age``), ``id_not_positive``, ``id_above_counter``.
     All row-local: one pass over the roster, no shuffle.
     """
-    raw_as_int, _ = coerce_age_columns(F.col("age_raw"))
+    typed = with_coerced_age(roster.select("id", "age", "age_raw"), "age_raw", "_raw_int", "_raw_rest")
+    raw_as_int = F.col("_raw_int")
     checks = [
         ("age_both", F.col("age").isNotNull() & F.col("age_raw").isNotNull()),
         ("age_none", F.col("age").isNull() & F.col("age_raw").isNull()),
@@ -28,7 +29,7 @@ def validate_roster(roster: DataFrame, last_id: int) -> DataFrame:
     broken = F.filter(
         F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks]), lambda r: r.isNotNull()
     )
-    return roster.select("id", F.explode(broken).alias("rule"))
+    return typed.select("id", F.explode(broken).alias("rule"))
 
 
 def duplicate_students(roster: DataFrame) -> DataFrame:

@@ -36,10 +36,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.age import coerce_age_columns
+from rollbook.functions.age import with_coerced_age
 from rollbook.functions.fields import all_present, all_present_nonempty
 from rollbook.operators.ranking import DEFAULT_ROWS_PER_BUCKET, hot_keys, rank_by, salted_join
 from rollbook.schema import CHANGE_COLUMNS, ROSTER_COLUMNS
+from rollbook.session import materialize
 
 WRITE_OPS = ("insert", "update", "delete")
 KEYED_OPS = ("update", "delete")
@@ -61,12 +62,14 @@ class ApplyOptions:
 
 
 def dedupe_changes(changes: DataFrame) -> DataFrame:
-    """One row per change: repeated deliveries share seq and content.
+    """One row per distinct change: rows equal in every column (nulls equal) count once.
 
-    ``dropDuplicates`` aggregates partially, so even a change delivered millions
-    of times is collapsed inside each map task before the shuffle by seq.
+    Repeated deliveries share seq and content, so this is also one row per seq.
+    ``distinct`` is a hash aggregate keyed on the whole row, with a map-side
+    partial step: even a change delivered millions of times is collapsed inside
+    each map task before the shuffle.
     """
-    return changes.dropDuplicates(["seq"])
+    return changes.select(*CHANGE_COLUMNS).distinct()
 
 
 def quarantine_reason(last_seq: int | None, probe_ops: tuple[str, ...] = ()) -> Column:
@@ -118,17 +121,18 @@ def check_update_fields(changes: DataFrame) -> DataFrame:
     )
 
 
-def assign_ids(classified: DataFrame, last_id: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def assign_ids(classified: DataFrame, last_id: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+               admitted_count: int | None = None) -> DataFrame:
     """Admitted inserts with their new ``id``: last_id + rank by seq."""
     admitted = classified.where(F.col("admitted")).drop("id")
-    ranked = rank_by(admitted, "seq", "_k", rows_per_bucket=rows_per_bucket)
+    ranked = rank_by(admitted, "seq", "_k", rows_per_bucket=rows_per_bucket, total=admitted_count)
     return ranked.withColumn("id", F.lit(last_id) + F.col("_k")).drop("_k")
 
 
-def stored_fields(age_col: str = "age") -> list[Column]:
-    """``name, age, age_raw, class_name`` as stored, from submitted text fields."""
-    age, age_raw = coerce_age_columns(F.col(age_col))
-    return [F.col("name"), age.alias("age"), age_raw.alias("age_raw"), F.col("class_name")]
+def stored_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` plus ``name, age, age_raw, class_name`` as stored, from submitted text fields."""
+    typed = with_coerced_age(df.select(*keys, "name", "age", "class_name"))
+    return typed.select(*keys, "name", "age", "age_raw", "class_name")
 
 
 @dataclass
@@ -167,18 +171,18 @@ def resolve_changes(
     classified = classify_changes(changes, last_seq, probe_ops)
     if options.checkpoint:
         # Every output below reads the distinct changes; cut the lineage once.
-        classified = classified.checkpoint(eager=True)
-    total = classified.count()
+        classified = materialize(classified, "changes")
+    admitted_count = classified.where(F.col("admitted")).count()
 
     valid = classified.where(F.col("reason").isNull())
-    inserted = assign_ids(classified, last_id, options.rows_per_bucket)
+    inserted = assign_ids(classified, last_id, options.rows_per_bucket, admitted_count)
     skipped = valid.where((F.col("op") == "insert") & ~F.col("admitted"))
     keyed = valid.where(F.col("op").isin(*(KEYED_OPS + tuple(probe_ops))))
 
     births = roster.select("id", F.lit(None).cast("long").alias("born_seq")).unionByName(
         inserted.select("id", F.col("seq").alias("born_seq"))
     )
-    hot = hot_keys(keyed, "id", total, options.hot_rows)
+    hot = hot_keys(keyed, "id", options.hot_rows)
     born_after = F.coalesce(F.col("born_seq"), F.lit(LONG_MIN))
 
     deletes = keyed.where(F.col("op") == "delete").select("id", "seq")
@@ -224,15 +228,16 @@ def fold_changes(roster: DataFrame, applied: DataFrame) -> DataFrame:
     update replaces name, age and class together (never column by column, so a
     new ``age_raw`` cannot sit beside an old ``age``).
     """
-    new_rows = applied.where(F.col("outcome") == "inserted").select("id", *stored_fields())
+    new_rows = stored_rows(applied.where(F.col("outcome") == "inserted"), "id")
     dead = applied.where(F.col("outcome") == "deleted").select("id")
-    latest = (
+    chosen = (
         applied.where(F.col("outcome") == "updated")
         .groupBy("id")
         .agg(F.max_by(F.struct("name", "age", "class_name"), "seq").alias("u"))
         .select("id", "u.name", "u.age", "u.class_name")
-        .select("id", *stored_fields())
-        .select("id", *[F.col(c).alias("u_" + c) for c in ROSTER_COLUMNS[1:]], F.lit(True).alias("_u"))
+    )
+    latest = stored_rows(chosen, "id").select(
+        "id", *[F.col(c).alias("u_" + c) for c in ROSTER_COLUMNS[1:]], F.lit(True).alias("_u")
     )
     alive = roster.select(*ROSTER_COLUMNS).unionByName(new_rows).join(dead, "id", "left_anti")
     found = alive.join(latest, "id", "left")

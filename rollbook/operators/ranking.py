@@ -35,13 +35,15 @@ def rank_by(
     order_col: str,
     rank_col: str = "rank",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    total: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: 1 for the smallest ``order_col`` value, then 2, 3, ...
 
-    ``order_col`` must be non-null and unique. Cache or checkpoint ``df`` first
-    when it is expensive: it is read for the count, the boundaries and the ranks.
+    ``order_col`` must be non-null and unique. Materialize ``df`` first when it
+    is expensive: it is read for the count (unless ``total`` is given), the
+    boundaries and the ranks.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     buckets = max(1, min(MAX_BUCKETS, math.ceil(total / max(1, rows_per_bucket))))
     if buckets == 1:
         bucketed = df.withColumn("_bucket", F.lit(0.0))
@@ -69,19 +71,20 @@ def rank_by(
     )
 
 
-def hot_keys(df: DataFrame, key: str, total_rows: int, hot_rows: int, max_keys: int = 100_000) -> list:
-    """Keys holding at least ``hot_rows`` rows (or a 1/max_keys share of them).
+def hot_keys(df: DataFrame, key: str, hot_rows: int, max_keys: int = 10_000) -> list:
+    """The keys holding at least ``hot_rows`` rows, at most ``max_keys`` of them (the hottest).
 
-    At most ``max_keys`` keys can pass the threshold, so the list is bounded.
-    The count is a partially aggregated group-by: a hot key is collapsed to one
-    row per map task before the shuffle.
+    The list reaching the driver is bounded by ``max_keys``. The count is a
+    partially aggregated group-by: a hot key is collapsed to one row per map
+    task before the shuffle.
     """
-    threshold = max(hot_rows, math.ceil(total_rows / max_keys), 1)
     rows = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= threshold)
+        .where(F.col("_n") >= max(1, hot_rows))
+        .orderBy(F.col("_n").desc())
+        .limit(max_keys)
         .select(key)
         .collect()
     )

@@ -22,9 +22,10 @@ from rollbook.functions.routes import (
     search_term,
 )
 from rollbook.functions.text import fold_ascii, like_pattern
-from rollbook.operators.changes import ApplyOptions, ResolvedChanges, fold_changes, resolve_changes, stored_fields
+from rollbook.operators.changes import ApplyOptions, ResolvedChanges, fold_changes, resolve_changes, stored_rows
 from rollbook.operators.search import listing, search_many
 from rollbook.schema import CHANGE_COLUMNS
+from rollbook.session import materialize
 
 
 def parse_web_requests(requests: DataFrame) -> DataFrame:
@@ -108,10 +109,9 @@ def register_students(parsed: DataFrame, last_id: int, options: ApplyOptions = A
     changes = requests_to_changes(parsed.where(F.col("action") == "register"))
     classified = classify_changes(changes, None)
     if options.checkpoint:
-        classified = classified.checkpoint(eager=True)
-    return assign_ids(classified, last_id, options.rows_per_bucket).select(
-        "id", F.col("seq").alias("req_id"), *stored_fields()
-    )
+        classified = materialize(classified, "registers")
+    numbered = assign_ids(classified, last_id, options.rows_per_bucket).withColumnRenamed("seq", "req_id")
+    return stored_rows(numbered, "id", "req_id")
 
 
 def edit_students(roster: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -129,9 +129,7 @@ def edit_students(roster: DataFrame, parsed: DataFrame) -> DataFrame:
     latest = edits.groupBy("id").agg(
         F.max_by(F.struct("req_id", "name", "age", "class_name"), "req_id").alias("e")
     ).join(roster.select("id"), "id", "left_semi")
-    return latest.select("id", "e.req_id", "e.name", "e.age", "e.class_name").select(
-        "id", "req_id", *stored_fields()
-    )
+    return stored_rows(latest.select("id", "e.req_id", "e.name", "e.age", "e.class_name"), "id", "req_id")
 
 
 def applied_edits(edited: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.age import coerce_age_columns
+from rollbook.functions.age import with_coerced_age
 from rollbook.operators import changes as C
 from rollbook.operators.ranking import rank_by
 from rollbook.schema import OUTCOME_NAMES, ROSTER_COLUMNS
-from rollbook.session import new_job_dir
+from rollbook.session import materialize, new_job_dir
 from rollbook.sources.store import RosterStore, RosterVersion
 from rollbook.sources.tables import counter_values, read_change_log, read_counter, read_roster
 
@@ -62,8 +62,7 @@ def dedupe_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coerce_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How every distinct submitted age text is stored: age, or the text kept aside."""
     texts = read_change_log(spark, tables_dir).select(F.col("age").alias("age_text")).distinct()
-    age, age_raw = coerce_age_columns("age_text")
-    return texts.select("age_text", age.alias("age"), age_raw.alias("age_raw"))
+    return with_coerced_age(texts, "age_text", "age", "age_raw").select("age_text", "age", "age_raw")
 
 
 def require_insert_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,15 +86,15 @@ def quarantine_changes(spark: SparkSession, tables_dir: str, target: str | None
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``seq, id`` for every admitted insert: last_id + its rank by seq."""
     _, changes, last_id, last_seq = _inputs(spark, tables_dir)
-    classified = C.classify_changes(changes, last_seq).checkpoint(eager=True)
+    classified = materialize(C.classify_changes(changes, last_seq), "changes")
     return C.assign_ids(classified, last_id).select("seq", "id")
 
 
 def insert_students(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Append the admitted inserts under new ids and save; other changes are ignored."""
     roster, changes, last_id, last_seq = _inputs(spark, tables_dir)
-    classified = C.classify_changes(changes, last_seq).checkpoint(eager=True)
-    new_rows = C.assign_ids(classified, last_id).select("id", *C.stored_fields())
+    classified = materialize(C.classify_changes(changes, last_seq), "changes")
+    new_rows = C.stored_rows(C.assign_ids(classified, last_id), "id")
     grown = roster.select(*ROSTER_COLUMNS).unionByName(new_rows)
     counter = classified.agg(
         (F.lit(last_id) + F.count(F.when(F.col("admitted"), 1))).alias("last_id"),
@@ -196,12 +195,7 @@ def run_boundaries(changes: DataFrame, last_seq: int, rows_per_run: int) -> list
     A bounded list (one value per run) reaches the driver; the runs themselves
     are read later by seq range, which the Parquet scan prunes by statistics.
     """
-    valid = (
-        C.classify_changes(changes, last_seq)
-        .where(F.col("reason").isNull())
-        .select("seq")
-        .checkpoint(eager=True)
-    )
+    valid = materialize(C.classify_changes(changes, last_seq).where(F.col("reason").isNull()).select("seq"), "runs")
     ranked = rank_by(valid, "seq", "_r")
     ends = ranked.where((F.col("_r") % rows_per_run) == 0).select("seq")
     return sorted(r["seq"] for r in ends.collect())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins at run time (broadcasting a
 # side only once its measured size is under the threshold) and splits skewed
@@ -50,3 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A folder under the shared folder that no other run uses."""
     return f"{shared_dir(spark)}/rollbook/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    A lineage cut that survives the loss of any executor (unlike a cache or a
+    local checkpoint) and, unlike an RDD checkpoint, stays columnar.
+    """
+    path = new_job_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

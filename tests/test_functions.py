@@ -3,15 +3,14 @@ from pyspark.sql import functions as F
 
 from fixtures import AGES, SEARCHES, STUDENTS, students
 from model import coerce_age, search_matches
-from rollbook.functions.age import age_shown, coerce_age_columns
+from rollbook.functions.age import age_shown, with_coerced_age
 from rollbook.functions.text import name_matches
 from rollbook.operators import search
 
 
 def test_coerce_age_cases(spark):
     df = spark.createDataFrame([(t,) for t, _ in AGES] + [(None,)], "t string")
-    age, raw = coerce_age_columns("t")
-    got = {r.t: (r.age, r.raw) for r in df.select("t", age.alias("age"), raw.alias("raw")).collect()}
+    got = {r.t: (r.age, r.raw) for r in with_coerced_age(df, "t", "age", "raw").collect()}
     for text, expected in AGES:
         assert got[text] == (expected, None if expected is not None else text), text
     assert got[None] == (None, None)
@@ -21,8 +20,7 @@ def test_coerce_age_agrees_with_exact_model(spark):
     texts = ["0.1e1", "-0.0", "00000000000000000000000000012", "1e999999999999", "0e99999999999", "1.", ".5e1",
              "+.5e1", "5e-0", "1E+18", "9.223372036854775807e18", "-1e18", "12e", "e5", "1e+", "++1", "1_000"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    age, raw = coerce_age_columns("t")
-    for r in df.select("t", age.alias("age"), raw.alias("raw")).collect():
+    for r in with_coerced_age(df, "t", "age", "raw").collect():
         assert (r.age, r.raw) == coerce_age(r.t), r.t
 
 
