@@ -30,6 +30,25 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 20_000
 
 
+def with_buckets(df: DataFrame, order_col: str, total: int,
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``_bucket``: equal-depth, non-decreasing in ``order_col``.
+
+    Boundaries come from ``approxQuantile`` (one value per bucket reaches the
+    driver, at most MAX_BUCKETS of them) and are applied by a binary search in
+    the JVM (``Bucketizer``).
+    """
+    buckets = max(1, min(MAX_BUCKETS, math.ceil(total / max(1, rows_per_bucket))))
+    if buckets == 1:
+        return df.withColumn("_bucket", F.lit(0.0))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))))
+    splits = [-math.inf] + cuts + [math.inf]
+    return Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bucket").transform(
+        df.withColumn("_order_d", F.col(order_col).cast("double"))
+    ).drop("_order_d")
+
+
 def rank_by(
     df: DataFrame,
     order_col: str,
@@ -44,16 +63,7 @@ def rank_by(
     boundaries and the ranks.
     """
     total = df.count() if total is None else total
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(total / max(1, rows_per_bucket))))
-    if buckets == 1:
-        bucketed = df.withColumn("_bucket", F.lit(0.0))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))))
-        splits = [-math.inf] + cuts + [math.inf]
-        bucketed = Bucketizer(
-            splits=splits, inputCol="_order_d", outputCol="_bucket"
-        ).transform(df.withColumn("_order_d", F.col(order_col).cast("double"))).drop("_order_d")
+    bucketed = with_buckets(df, order_col, total, rows_per_bucket)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # At most MAX_BUCKETS rows: the unpartitioned window and the broadcast are bounded.
     offsets = counts.select(
@@ -71,6 +81,59 @@ def rank_by(
     )
 
 
+def next_in_key(df: DataFrame, key: str, order_col: str, next_col: str,
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``next_col``: the next larger ``order_col`` value of the same ``key`` (null for the last).
+
+    ``lead`` over a window per key would put a very hot key in one task. Here
+    the window is per (key, bucket of order_col); the last row of each such
+    group takes the first value of the key's next non-empty bucket, from a
+    table with one row per (key, bucket), which is small even for a hot key.
+    """
+    total = df.count()
+    bucketed = with_buckets(df, order_col, total, rows_per_bucket)
+    within = Window.partitionBy(key, "_bucket").orderBy(order_col)
+    firsts = bucketed.groupBy(key, "_bucket").agg(F.min(order_col).alias("_first"))
+    following = firsts.select(
+        key, "_bucket", F.lead("_first").over(Window.partitionBy(key).orderBy("_bucket")).alias("_after")
+    )
+    return (
+        bucketed.withColumn("_lead", F.lead(order_col).over(within))
+        .join(following, [key, "_bucket"], "left")
+        .withColumn(next_col, F.coalesce(F.col("_lead"), F.col("_after")))
+        .drop("_bucket", "_lead", "_after")
+    )
+
+
+def running_total(df: DataFrame, key: str, order_col: str, value_col: str, total_col: str,
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``total_col``: the sum of ``value_col`` over rows of the same ``key`` up to this one.
+
+    Rows are ordered by ``order_col`` (ties broken by nothing, so give ties equal
+    treatment or distinct values). Per (key, bucket) sums, with an exclusive
+    running sum over buckets per key, supply each bucket's starting total, so a
+    hot key is summed by many tasks.
+    """
+    total = df.count()
+    bucketed = with_buckets(df, order_col, total, rows_per_bucket)
+    sums = bucketed.groupBy(key, "_bucket").agg(F.sum(value_col).alias("_s"))
+    offsets = sums.select(
+        key, "_bucket",
+        F.coalesce(
+            F.sum("_s").over(Window.partitionBy(key).orderBy("_bucket")
+                             .rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_start"),
+    )
+    within = (Window.partitionBy(key, "_bucket").orderBy(order_col)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        bucketed.join(offsets, [key, "_bucket"], "left")
+        .withColumn(total_col, F.col("_start") + F.sum(value_col).over(within))
+        .drop("_bucket", "_start")
+    )
+
+
 def hot_keys(df: DataFrame, key: str, hot_rows: int, max_keys: int = 10_000) -> list:
     """The keys holding at least ``hot_rows`` rows, at most ``max_keys`` of them (the hottest).
 

@@ -21,9 +21,18 @@ from rollbook.functions.routes import (
     route_id,
     search_term,
 )
-from rollbook.functions.text import fold_ascii, like_pattern
-from rollbook.operators.changes import ApplyOptions, ResolvedChanges, fold_changes, resolve_changes, stored_rows
-from rollbook.operators.search import listing, search_many
+from rollbook.functions.text import fold_ascii, like_pattern, term_predicate
+from rollbook.operators.changes import (
+    LONG_MIN,
+    ApplyOptions,
+    ResolvedChanges,
+    fold_changes,
+    resolve_changes,
+    stored_rows,
+)
+from rollbook.operators.parallel import spread
+from rollbook.operators.ranking import DEFAULT_ROWS_PER_BUCKET, next_in_key, running_total
+from rollbook.operators.search import MAX_BROADCAST_TERMS, MAX_LITERAL_TERMS, _term_slices, listing, search_many
 from rollbook.schema import CHANGE_COLUMNS
 from rollbook.session import materialize
 
@@ -173,3 +182,56 @@ def search_request_totals(roster: DataFrame, parsed: DataFrame) -> DataFrame:
         "req_id", "term",
         F.when(F.col("term").isNull(), everyone).otherwise(F.coalesce(F.col("_n"), F.lit(0))).cast("long").alias("total"),
     )
+
+
+def page_totals(roster: DataFrame, parsed: DataFrame, resolved: ResolvedChanges,
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """``req_id, term, total``: students a list or search page showed when it was served.
+
+    Every student's name goes through versions: the stored row (before every
+    request), a register, each accepted edit, and a removal that ends it. A
+    version lasts until the id's next version starts (found per id without
+    putting a hot id in one task, see :func:`next_in_key`). Each version whose
+    name a page term finds adds +1 at its start and -1 at its end; a page at
+    req_id r shows the running sum of its term's events before r, taken per
+    term and time bucket (:func:`running_total`). A list page counts like an
+    empty term: every live student.
+    """
+    applied = materialize(resolved.applied.select("seq", "id", "outcome", "name"), "replayed")
+    versions = (
+        roster.select("id", F.lit(LONG_MIN).alias("start"), "name")
+        .unionByName(applied.where(F.col("outcome").isin("inserted", "updated"))
+                     .select("id", F.col("seq").alias("start"), "name"))
+        .unionByName(applied.where(F.col("outcome") == "deleted")
+                     .select("id", F.col("seq").alias("start"), F.lit(None).cast("string").alias("name")))
+    )
+    timed = next_in_key(versions, "id", "start", "end", rows_per_bucket).where(F.col("name").isNotNull())
+    folded = materialize(timed.select("start", "end", fold_ascii(F.col("name")).alias("_folded")), "versions")
+
+    pages = parsed.where(F.col("action").isin("list", "search")).select(
+        "req_id", "term", F.coalesce(F.col("term"), F.lit("")).alias("term_key"))
+    keys = pages.select("term_key").distinct()
+    listed = keys.limit(MAX_LITERAL_TERMS + 1).collect()
+    if len(listed) <= MAX_LITERAL_TERMS:
+        hits = [F.when(term_predicate(F.col("_folded"), r["term_key"]), F.lit(r["term_key"])) for r in listed]
+        matched = (spread(folded).select("start", "end", F.explode(F.array(*hits)).alias("term_key"))
+                   .where(F.col("term_key").isNotNull())) if hits else folded.select(
+            "start", "end", F.lit(None).cast("string").alias("term_key")).limit(0)
+    else:
+        patterns = keys.select("term_key", like_pattern(F.col("term_key")).alias("_pattern"))
+        matched = None
+        for part in _term_slices(patterns, "term_key", MAX_BROADCAST_TERMS):
+            piece = folded.join(F.broadcast(part), F.like(F.col("_folded"), F.col("_pattern"))).select(
+                "start", "end", "term_key")
+            matched = piece if matched is None else matched.unionByName(piece)
+
+    no_req = F.lit(None).cast("long").alias("req_id")
+    events = (
+        matched.select("term_key", F.col("start").alias("at"), F.lit(1).alias("delta"), no_req)
+        .unionByName(matched.where(F.col("end").isNotNull())
+                     .select("term_key", F.col("end").alias("at"), F.lit(-1).alias("delta"), no_req))
+        .unionByName(pages.select("term_key", F.col("req_id").alias("at"), F.lit(0).alias("delta"), "req_id"))
+    )
+    summed = running_total(materialize(events, "page_events"), "term_key", "at", "delta", "total", rows_per_bucket)
+    return summed.where(F.col("req_id").isNotNull()).join(pages.select("req_id", "term"), "req_id").select(
+        "req_id", "term", F.col("total").cast("long").alias("total"))

@@ -100,3 +100,11 @@ def edit_form_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_request_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listing and search request re-answered against the stored roster."""
     return W.search_request_totals(read_roster(spark, tables_dir), _parsed(spark, tables_dir))
+
+
+def page_totals_as_of_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every list or search page of the log, the students it showed at that moment."""
+    roster = read_roster(spark, tables_dir)
+    last_id, _ = counter_values(read_counter(spark, tables_dir))
+    parsed = _parsed(spark, tables_dir)
+    return W.page_totals(roster, parsed, W.replay_requests(roster, parsed, last_id))

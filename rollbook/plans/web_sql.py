@@ -75,3 +75,17 @@ SELECT x.req_id, x.action,
   CASE WHEN x.action = 'list' THEN 'listed' WHEN x.action = 'search' THEN 'searched'
        WHEN o.outcome = 'invalid' THEN 'not_found' ELSE coalesce(o.outcome, x.action) END AS outcome
 FROM parsed x LEFT JOIN outcomes o ON o.seq = x.req_id"""
+
+# Each page against the students live just before it, by direct interval test.
+PAGE_TOTALS_AS_OF_REQUEST_SQL = f"""WITH {_REPLAY},
+versions AS (
+  SELECT id, CAST(-9223372036854775807 - 1 AS BIGINT) AS start, name FROM roster
+  UNION ALL SELECT o.id, o.seq, c.name FROM outcomes o JOIN c ON o.seq = c.seq WHERE o.outcome IN ('inserted', 'updated')
+  UNION ALL SELECT id, seq, CAST(NULL AS VARCHAR) FROM outcomes WHERE outcome = 'deleted'),
+spans AS (
+  SELECT id, start, name, lead(start) OVER (PARTITION BY id ORDER BY start) AS stop FROM versions)
+SELECT x.req_id, x.term,
+  (SELECT count(*) FROM spans s
+   WHERE s.name IS NOT NULL AND s.start < x.req_id AND (s.stop IS NULL OR s.stop > x.req_id)
+     AND {matches('s.name', 'x.term')}) AS total
+FROM parsed x WHERE x.action IN ('list', 'search')"""

@@ -22,11 +22,28 @@ def _shape(struct: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in struct.fields]
 
 
+# Paths whose stored schema was already checked, keyed by path and modification time.
+_checked: set[tuple[str, int, str]] = set()
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return int(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath).getModificationTime())
+
+
 def read_table(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` with ``declared``, failing on any schema difference."""
-    found = spark.read.parquet(path).schema
-    if _shape(found) != _shape(declared):
-        raise SchemaMismatch(f"{path}: expected {_shape(declared)}, found {_shape(found)}")
+    """Read Parquet at ``path`` with ``declared``, failing on any schema difference.
+
+    Reading the stored schema costs a small Spark job, so a path is checked
+    once per modification time.
+    """
+    key = (path, _modified(spark, path), declared.simpleString())
+    if key not in _checked:
+        found = spark.read.parquet(path).schema
+        if _shape(found) != _shape(declared):
+            raise SchemaMismatch(f"{path}: expected {_shape(declared)}, found {_shape(found)}")
+        _checked.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
