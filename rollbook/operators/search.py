@@ -164,7 +164,8 @@ def estimate_match_counts(
     fraction p gives an unbiased count with variance ``exact * (1 - p) / p``; p is
     chosen so that z standard deviations stay inside the allowance for every
     possible count, the worst being ``exact = abs_share / rel_error * rows``.
-    Small rosters get p = 1 (exact). Null or empty terms get the row count itself.
+    When p would exceed one half the count is exact (p = 1). Null or empty
+    terms get the row count itself.
     """
     rows = roster.count()
     if rows == 0:
@@ -174,6 +175,8 @@ def estimate_match_counts(
     # variance(p) = worst * (1 - p) / p <= (allowance / z) ** 2
     bound = (allowance / z) ** 2
     fraction = 1.0 if bound <= 0 else min(1.0, worst / (bound + worst))
+    if fraction > 0.5:
+        fraction = 1.0  # sampling most of the rows saves little: count exactly
     sample = roster if fraction >= 1.0 else roster.sample(fraction=fraction, seed=seed)
     counted = count_matches(sample, terms)
     everything = F.col("term").isNull() | (F.col("term") == "")
