@@ -172,17 +172,23 @@ def resolve_changes(
     if options.checkpoint:
         # Every output below reads the distinct changes; cut the lineage once.
         classified = materialize(classified, "changes")
-    admitted_count = classified.where(F.col("admitted")).count()
+    keyed_ops = KEYED_OPS + tuple(probe_ops)
+    is_keyed = F.col("reason").isNull() & F.col("op").isin(*keyed_ops)
+    sizes = classified.agg(
+        F.count(F.when(F.col("admitted"), 1)).alias("admitted"),
+        F.count(F.when(is_keyed, 1)).alias("keyed"),
+    ).collect()[0]
 
     valid = classified.where(F.col("reason").isNull())
-    inserted = assign_ids(classified, last_id, options.rows_per_bucket, admitted_count)
+    inserted = assign_ids(classified, last_id, options.rows_per_bucket, sizes["admitted"])
     skipped = valid.where((F.col("op") == "insert") & ~F.col("admitted"))
-    keyed = valid.where(F.col("op").isin(*(KEYED_OPS + tuple(probe_ops))))
+    keyed = classified.where(is_keyed)
 
     births = roster.select("id", F.lit(None).cast("long").alias("born_seq")).unionByName(
         inserted.select("id", F.col("seq").alias("born_seq"))
     )
-    hot = hot_keys(keyed, "id", options.hot_rows)
+    # No key can hold hot_rows changes when fewer keyed changes exist at all.
+    hot = hot_keys(keyed, "id", options.hot_rows) if sizes["keyed"] >= options.hot_rows else []
     born_after = F.coalesce(F.col("born_seq"), F.lit(LONG_MIN))
 
     deletes = keyed.where(F.col("op") == "delete").select("id", "seq")
