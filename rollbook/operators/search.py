@@ -61,7 +61,7 @@ def count_students(roster: DataFrame) -> DataFrame:
     return roster.agg(F.count(F.lit(1)).cast("long").alias("total"))
 
 
-def _term_slices(terms: DataFrame, term_id: str, size: int) -> list[DataFrame]:
+def term_slices(terms: DataFrame, term_id: str, size: int) -> list[DataFrame]:
     """Cut ``terms`` into slices of about ``size`` rows at most.
 
     Slices are taken by a hash of the term key into twice as many slices as the
@@ -120,7 +120,7 @@ def search_many(roster: DataFrame, terms: DataFrame, max_broadcast_terms: int =
     patterns = terms.select("term_id", like_pattern(F.col("term")).alias("_pattern"))
     parts = [
         names.join(F.broadcast(part), F.like(F.col("_folded"), F.col("_pattern"))).select("term_id", "id")
-        for part in _term_slices(patterns, "term_id", max_broadcast_terms)
+        for part in term_slices(patterns, "term_id", max_broadcast_terms)
     ]
     result = parts[0]
     for part in parts[1:]:

@@ -32,7 +32,7 @@ from rollbook.operators.changes import (
 )
 from rollbook.operators.parallel import spread
 from rollbook.operators.ranking import DEFAULT_ROWS_PER_BUCKET, next_in_key, running_total
-from rollbook.operators.search import MAX_BROADCAST_TERMS, MAX_LITERAL_TERMS, _term_slices, listing, search_many
+from rollbook.operators.search import MAX_BROADCAST_TERMS, MAX_LITERAL_TERMS, term_slices, listing, search_many
 from rollbook.schema import CHANGE_COLUMNS
 from rollbook.session import materialize
 
@@ -220,7 +220,7 @@ def page_totals(roster: DataFrame, parsed: DataFrame, resolved: ResolvedChanges,
     else:
         patterns = keys.select("term_key", like_pattern(F.col("term_key")).alias("_pattern"))
         matched = None
-        for part in _term_slices(patterns, "term_key", MAX_BROADCAST_TERMS):
+        for part in term_slices(patterns, "term_key", MAX_BROADCAST_TERMS):
             piece = folded.join(F.broadcast(part), F.like(F.col("_folded"), F.col("_pattern"))).select(
                 "start", "end", "term_key")
             matched = piece if matched is None else matched.unionByName(piece)

@@ -40,8 +40,12 @@ def make_batch_handler(
     order_col: str,
     terms: DataFrame | None = None,
     advance_seq: bool = True,
+    side_tables: Callable[[DataFrame, C.ResolvedChanges], dict[str, DataFrame]] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function applying each micro-batch to ``store``."""
+    """A ``foreachBatch`` function applying each micro-batch to ``store``.
+
+    ``side_tables`` may add tables of the batch to the saved version.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = store.latest()
@@ -53,6 +57,8 @@ def make_batch_handler(
         pending.write("quarantine", resolved.quarantine)
         applied = pending.write("outcomes", resolved.applied)
         pending.write("outcome_counts", _running_counts(store, version, applied))
+        for name, frame in (side_tables(batch, resolved) if side_tables else {}).items():
+            pending.write(name, frame)
         rows = C.fold_changes(roster, applied)
         if terms is not None:
             pending.write("search_counts", count_matches(rows, terms))
@@ -117,4 +123,8 @@ def web_log_handler(store: RosterStore, options: C.ApplyOptions = C.ApplyOptions
         parsed = W.parse_web_requests(batch)
         return W.replay_requests(roster, parsed, version.last_id, version.position, options=options)
 
-    return make_batch_handler(store, resolve, "req_id", advance_seq=False)
+    def per_request(batch: DataFrame, resolved: C.ResolvedChanges) -> dict[str, DataFrame]:
+        # one outcome per request of the batch; late ones keep the outcome "stale"
+        return {"request_outcomes": W.request_outcomes(W.parse_web_requests(batch), resolved)}
+
+    return make_batch_handler(store, resolve, "req_id", advance_seq=False, side_tables=per_request)

@@ -51,3 +51,17 @@ def test_search_handles_long_names_and_multibyte(spark):
     assert [r.id for r in search.search_name(df, "b_i%l_").collect()] == [1]
     assert [r.id for r in search.search_name(df, "x_y").collect()] == [2]
     assert [r.id for r in search.search_name(df, "josé").collect()] == []
+
+
+def test_long_term_lists_use_broadcast_slices_with_same_result(spark, monkeypatch):
+    values = [t for t, _ in SEARCHES]
+    roster = students(spark)
+    term_rows = spark.createDataFrame(list(enumerate(values)), "term_id long, term string")
+    literal = sorted(search.search_many(roster, term_rows).collect())
+    counts = sorted(search.count_matches(roster, term_rows).collect())
+    monkeypatch.setattr(search, "MAX_LITERAL_TERMS", 3)
+    sliced = sorted(search.search_many(roster, term_rows, max_broadcast_terms=4).collect())
+    assert sliced == literal
+    assert sorted(search.count_matches(roster, term_rows, max_broadcast_terms=4).collect()) == counts
+    assert sorted((r.term_id, r.id) for r in literal) == sorted(
+        (i, sid) for i, (_, ids) in enumerate(SEARCHES) for sid in ids)
