@@ -152,6 +152,10 @@ class ResolvedChanges:
     def quarantine(self) -> DataFrame:
         return quarantined(self.classified)
 
+    def materialized(self) -> "ResolvedChanges":
+        """The same result with ``applied`` written once, for callers that read it several times."""
+        return ResolvedChanges(self.classified, materialize(self.applied, "applied"), self.last_id, self.last_seq)
+
 
 def resolve_changes(
     roster: DataFrame,

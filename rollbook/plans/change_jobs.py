@@ -23,9 +23,11 @@ def _inputs(spark: SparkSession, tables_dir: str):
     return roster, read_change_log(spark, tables_dir), last_id, last_seq
 
 
-def _resolve(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, C.ResolvedChanges]:
+def _resolve(spark: SparkSession, tables_dir: str, reread: bool = False) -> tuple[DataFrame, C.ResolvedChanges]:
+    """Roster and resolved feed; with ``reread`` the outcome table is materialized once."""
     roster, changes, last_id, last_seq = _inputs(spark, tables_dir)
-    return roster, C.resolve_changes(roster, changes, last_id, last_seq)
+    resolved = C.resolve_changes(roster, changes, last_id, last_seq)
+    return roster, resolved.materialized() if reread else resolved
 
 
 def apply_to_store(
@@ -165,13 +167,13 @@ def next_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def student_lifecycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id: the seq that created it, the seq that deleted it, and its update counts."""
-    roster, resolved = _resolve(spark, tables_dir)
+    roster, resolved = _resolve(spark, tables_dir, reread=True)
     return C.lifecycles(roster, resolved.applied)
 
 
 def changed_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids the feed added, removed or changed, for an incremental export."""
-    roster, resolved = _resolve(spark, tables_dir)
+    roster, resolved = _resolve(spark, tables_dir, reread=True)
     return C.changed_students(roster, C.fold_changes(roster, resolved.applied))
 
 
@@ -186,7 +188,7 @@ def roster_as_of_seq(spark: SparkSession, tables_dir: str, as_of_seq: int | None
         highest = changes.agg(F.max("seq")).collect()[0][0]
         as_of_seq = last_seq if highest is None else (last_seq + max(highest, last_seq)) // 2
     resolved = C.resolve_changes(roster, changes.where(F.col("seq") <= as_of_seq), last_id, last_seq)
-    return C.fold_changes(roster, resolved.applied)
+    return C.fold_changes(roster, resolved.materialized().applied)
 
 
 def run_boundaries(changes: DataFrame, last_seq: int, rows_per_run: int) -> list[int]:

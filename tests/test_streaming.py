@@ -75,3 +75,46 @@ def test_batches_equal_one_apply(spark, scratch):
     assert version.batch_id == 4
     resolved = C.resolve_changes(students(spark), changes(spark), LAST_ID, 0)
     assert store.read_table("outcomes", resolved.applied.schema).count() == len(CHANGES)
+
+
+def test_web_log_stream_with_a_late_request(spark, scratch):
+    import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from rollbook.streaming.apply_stream import web_log_handler
+
+    source = f"{scratch}/log"
+    os.makedirs(source)
+    stamp = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    mapping = pa.map_(pa.string(), pa.string())
+    schema = pa.schema([("req_id", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")),
+                        ("method", pa.string()), ("path", pa.string()), ("query", mapping), ("form", mapping)])
+    # Made-up requests: a register and an edit, then a file holding a late removal (req_id 1)
+    # and a removal in order.
+    files = [
+        [(2, "POST", "/", None, [("nome", "Eva"), ("idade", "9"), ("turma", "4A")]),
+         (3, "POST", "/editar/1", None, [("nome", "Ana S."), ("idade", "13"), ("turma", "8A")])],
+        [(1, "GET", "/remover/2", None, None),
+         (4, "GET", "/remover/5", None, None)],
+    ]
+    for i, rows in enumerate(files):
+        table = pa.table({
+            "req_id": [r[0] for r in rows], "received_at": [stamp] * len(rows),
+            "method": [r[1] for r in rows], "path": [r[2] for r in rows],
+            "query": [r[3] for r in rows], "form": [r[4] for r in rows],
+        }, schema=schema)
+        pq.write_table(table, f"{source}/part{i:03d}.parquet")
+    store = RosterStore(spark, f"{scratch}/store")
+    seed_store(store, students(spark), (LAST_ID, 0))
+    run_stream(spark, source, "part*.parquet", S.WEB_REQUESTS, web_log_handler(store), f"{scratch}/ckpt")
+    latest = store.latest()
+    rows = {r.id: (r.name, r.age) for r in store.read_rows().collect()}
+    assert rows[11] == ("Eva", 9) and rows[1] == ("Ana S.", 13)
+    assert 2 in rows and 5 not in rows
+    assert latest.position == 4 and latest.last_id == 11
+    late = spark.read.parquet(latest.table_path("quarantine")).collect()
+    assert [(r.seq, r.reason) for r in late] == [(1, "stale")]
+    outcomes = {r.req_id: r.outcome for r in spark.read.parquet(latest.table_path("request_outcomes")).collect()}
+    assert outcomes == {1: "stale", 4: "deleted"}
