@@ -44,11 +44,6 @@ def like_pattern(term: Column | str | None) -> Column:
     return F.concat(F.lit("%"), F.replace(folded, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
 
 
-def matches_everything(term: Column) -> Column:
-    """True for terms that keep every row: null or empty."""
-    return term.isNull() | (term == F.lit(""))
-
-
 def _segment_regex(segment: str) -> str:
     # '_' is any one code point; every other character is itself, written as a
     # code-point escape so no character can act as regex syntax.
