@@ -34,45 +34,53 @@ def with_coerced_age(
     raw column holds the text untouched. When ``age_col`` is ``text_col`` the
     typed age replaces the text column in place.
 
-    Each intermediate (trimmed text, sign, digits, exponent, shift) is its own
-    column, computed once per row: written as one nested expression, the
-    shared pieces would be re-evaluated at every place they occur.
+    Each intermediate (sign, digits, exponent, shift) is its own column of one
+    of four projections, computed once per row: written as one nested
+    expression, the shared pieces would be re-evaluated at every place they
+    occur.
     """
+    keep = [F.col(c) for c in df.columns if c not in (age_col, raw_col) or c == text_col]
     text = F.col(text_col)
-    trimmed = df.withColumn("_t", F.regexp_replace(text, _EDGE_SPACE, ""))
-    parts = trimmed.withColumns({
-        "_ok": F.col("_t").rlike(_NUMERIC),
-        "_neg": F.substring("_t", 1, 1) == F.lit("-"),
-        "_int": F.regexp_extract("_t", r"^[+-]?([0-9]*)", 1),
-        "_frac": F.regexp_extract("_t", r"^[+-]?[0-9]*\.?([0-9]*)", 1),
-        "_exp": F.regexp_extract("_t", r"[eE]([+-]?[0-9]+)$", 1),
-    })
-    # Exponents beyond nine digits overflow any BIGINT or leave a fraction.
+    t = F.regexp_replace(text, _EDGE_SPACE, "")
+    # Stage 1: the trimmed text split into sign, integer digits, fraction and exponent.
+    parts = df.select(
+        *keep,
+        t.rlike(_NUMERIC).alias("_ok"),
+        (F.substring(t, 1, 1) == F.lit("-")).alias("_neg"),
+        F.regexp_extract(t, r"^[+-]?([0-9]*)", 1).alias("_int"),
+        F.regexp_extract(t, r"^[+-]?[0-9]*\.?([0-9]*)", 1).alias("_frac"),
+        F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1).alias("_exp"),
+    )
+    # Stage 2: significant digits and the exponent as a number. Exponents beyond
+    # nine digits overflow any BIGINT or leave a fraction.
     exp_small = F.length(F.regexp_replace("_exp", r"^[+-]?0*", "")) <= 9
-    numbers = parts.withColumns({
-        "_digits": F.regexp_replace(F.concat("_int", "_frac"), r"^0+", ""),
-        "_e": F.when(F.col("_exp") == "", F.lit(0)).when(exp_small, F.col("_exp").try_cast("int")),
-    })
-    core = numbers.withColumn("_core", F.regexp_replace("_digits", r"0+$", ""))
-    shifted = core.withColumn(
-        "_shift",
-        F.col("_e").cast("long") - F.length("_frac") + (F.length("_digits") - F.length("_core")),
+    numbers = parts.select(
+        *keep, "_ok", "_neg", "_frac",
+        F.regexp_replace(F.concat("_int", "_frac"), r"^0+", "").alias("_digits"),
+        F.when(F.col("_exp") == "", F.lit(0)).when(exp_small, F.col("_exp").try_cast("int")).alias("_e"),
+    )
+    # Stage 3: trailing zeros move into the exponent.
+    core = F.regexp_replace("_digits", r"0+$", "")
+    shifted = numbers.select(
+        *keep, "_ok", "_neg", "_digits", "_e", core.alias("_core"),
+        (F.col("_e").cast("long") - F.length("_frac") + (F.length("_digits") - F.length(core))).alias("_shift"),
     )
+    # Stage 4: write the value out as plain digits when whole and at most 19 digits long.
     padded = F.concat(
         F.when(F.col("_neg"), F.lit("-")).otherwise(F.lit("")),
         F.col("_core"),
         F.repeat(F.lit("0"), F.least(F.greatest(F.col("_shift"), F.lit(0)), F.lit(19)).cast("int")),
     )
     fits = F.col("_e").isNotNull() & (F.col("_shift") >= 0) & (F.length("_core") + F.col("_shift") <= 19)
-    typed = shifted.withColumn(
-        "_age",
+    age = (
         F.when(text.isNull() | ~F.col("_ok"), F.lit(None).cast("long"))
         .when(F.col("_digits") == "", F.lit(0).cast("long"))
-        .when(fits, padded.try_cast("long")),
+        .when(fits, padded.try_cast("long"))
     )
-    result = typed.withColumn(raw_col, F.when(text.isNotNull() & F.col("_age").isNull(), text))
-    result = result.withColumn(age_col, F.col("_age"))
-    return result.drop("_t", "_ok", "_neg", "_int", "_frac", "_exp", "_digits", "_e", "_core", "_shift", "_age")
+    typed = shifted.select(*keep, age.alias("_age"))
+    out = [c for c in df.columns if c not in (age_col, raw_col)]
+    raw = F.when(text.isNotNull() & F.col("_age").isNull(), text)
+    return typed.select(*out, F.col("_age").alias(age_col), raw.alias(raw_col))
 
 
 def age_shown(age: Column | str = "age", age_raw: Column | str = "age_raw") -> Column:
