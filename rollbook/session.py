@@ -60,4 +60,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_job_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    stored.materialized_at = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete the copy that ``materialize`` wrote, once nothing will read it again."""
+    spark = stored.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(stored.materialized_at)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
