@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.session import materialize
+from rollbook.session import discard, materialize
 
 
 def _smallest_neighbour(both: DataFrame) -> DataFrame:
@@ -40,6 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(F.explode(F.array(
             F.struct(F.col("a").alias("a"), F.col("least").alias("b")),
             F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e")).select("e.a", "e.b")
-        edges = materialize(small.where("a != b").distinct(), "edges")
+        merged = materialize(small.where("a != b").distinct(), "edges")
+        discard(edges)
+        edges = merged
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.byte_hashing import fixed_length_hashes, prefix_hashes, substring_hashes
 from rollbook.llm.tiles import cut_into_tiles
-from rollbook.session import materialize
+from rollbook.session import discard, materialize
 
 GRAM = 40
 #: Runs with one representative that are compared in one task.
@@ -57,13 +57,13 @@ def representative_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]
 def _runs(length: int):
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text in zip(batch["key"], batch["text"], strict=True):
-                data = np.frombuffer(text.encode(), np.uint8)
-                if len(data) >= length:
-                    gram, at, first, count, whole = representative_runs(data, length)
-                    yield pd.DataFrame({
-                        "key": key, "gram": gram.view(np.int64), "at": at.astype(np.int32), "first": first.astype(np.int32),
-                        "count": count.astype(np.int32), "whole": whole.view(np.int64)})
+            each = [representative_runs(np.frombuffer(text.encode(), np.uint8), length) for text in batch["text"]]
+            if each:
+                gram, at, first, count, whole = (np.concatenate(part) for part in zip(*each, strict=True))
+                yield pd.DataFrame({
+                    "key": np.repeat(batch["key"].to_numpy(), [len(runs[0]) for runs in each]),
+                    "gram": gram.view(np.int64), "at": at.astype(np.int32), "first": first.astype(np.int32),
+                    "count": count.astype(np.int32), "whole": whole.view(np.int64)})
 
     return runs
 
@@ -164,10 +164,11 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     rows included. Null, empty and shorter texts are never cut.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key")).where(F.octet_length("text") >= length)
-    runs = materialize(
+    every_run = materialize(
         keyed.mapInPandas(_runs(length), "key long, gram long, at int, first int, count int, whole long"), "runs")
-    again = runs.groupBy("gram").agg(F.count("*").alias("_n")).where("_n > 1").select("gram")
-    runs = materialize(runs.join(again, "gram"), "repeated-runs")
+    again = every_run.groupBy("gram").agg(F.count("*").alias("_n")).where("_n > 1").select("gram")
+    runs = materialize(every_run.join(again, "gram"), "repeated-runs")
+    discard(every_run)
     wholes = materialize(
         runs.groupBy("gram", "whole", F.expr("at - first").alias("lead"))
         .agg(F.count("*").alias("uses"), F.min(F.struct("key", "first")).alias("one")), "run-contents")
