@@ -2,7 +2,7 @@
 
 from rollbook.functions.age import age_shown, with_coerced_age
 from rollbook.functions.fields import all_present, all_present_nonempty, form_field
-from rollbook.functions.text import fold_ascii, like_pattern, name_matches
+from rollbook.functions.text import fold_ascii, name_matches, term_regex
 
 __all__ = [
     "age_shown",
@@ -11,6 +11,6 @@ __all__ = [
     "with_coerced_age",
     "fold_ascii",
     "form_field",
-    "like_pattern",
     "name_matches",
+    "term_regex",
 ]

@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space trimmed from both ends: space, tab, LF, CR, form feed, vertical tab.
-_EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+_EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z"
+# A dollar sign would also match before a final line separator, so the end is \z.
 # Sign, digits with optional point and fraction (or point and digits), exponent.
-_NUMERIC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMERIC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def with_coerced_age(
@@ -49,7 +50,7 @@ def with_coerced_age(
         (F.substring(t, 1, 1) == F.lit("-")).alias("_neg"),
         F.regexp_extract(t, r"^[+-]?([0-9]*)", 1).alias("_int"),
         F.regexp_extract(t, r"^[+-]?[0-9]*\.?([0-9]*)", 1).alias("_frac"),
-        F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1).alias("_exp"),
+        F.regexp_extract(t, r"[eE]([+-]?[0-9]+)\z", 1).alias("_exp"),
     )
     # Stage 2: significant digits and the exponent as a number. Exponents beyond
     # nine digits overflow any BIGINT or leave a fraction.

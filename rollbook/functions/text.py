@@ -7,8 +7,7 @@ A search term ``t`` finds a name when the name, with ASCII A-Z lowered, matches
   wildcards inside the term, so a plain ``contains`` would be wrong;
 * only ASCII letters ignore case ('joão' finds 'João' but not 'JOÃO'), which is
   why neither ``lower`` nor ``ilike`` is used;
-* the backslash is an ordinary character. Spark's LIKE treats it as the escape
-  character, so it is doubled in the pattern;
+* the backslash is an ordinary character;
 * nothing is trimmed or normalised, and a null or empty term matches every name.
 
 Everything here is a built-in expression, so matching runs inside whole-stage
@@ -35,13 +34,16 @@ def fold_ascii_text(text: str) -> str:
     return text.translate(str.maketrans(ASCII_UPPER, ASCII_LOWER))
 
 
-def like_pattern(term: Column | str | None) -> Column:
-    """The LIKE pattern (Spark escaping) that a search term stands for."""
-    if term is None or isinstance(term, str):
-        text = fold_ascii_text(term or "").replace("\\", "\\\\")
-        return F.lit("%" + text + "%")
+def term_regex(term: Column) -> Column:
+    """The regular expression that a search term stands for, for ASCII-folded names.
+
+    Each part between ``%`` signs is an atomic group that takes the part's leftmost
+    occurrence, so matching never backtracks and long names cost linear time.
+    """
     folded = fold_ascii(F.coalesce(term, F.lit("")))
-    return F.concat(F.lit("%"), F.replace(folded, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    quoted = F.regexp_replace(folded, r"([^%_\p{L}\p{N}])", r"\\$1")
+    parts = F.regexp_replace(F.translate(quoted, "_", "."), "%+", ")(?>.*?")
+    return F.concat(F.lit(r"(?s)\A(?>.*?"), parts, F.lit(")"))
 
 
 def _segment_regex(segment: str) -> str:
@@ -59,8 +61,7 @@ def term_predicate(folded: Column, term: str | None) -> Column:
 
     * no segment at all (empty term, only ``%``): every name;
     * segments of ``_`` only: the name is at least that many code points long;
-    * segments without ``_``: a chain of ``locate`` calls, each searching after
-      the end of the previous segment (one segment is a plain ``contains``);
+    * one segment without ``_``: a plain ``contains``;
     * otherwise an anchored regex of atomic lazy segments, which never
       backtracks, so long names cost linear time (the regex LIKE itself builds
       can take quadratic time on them).
@@ -71,16 +72,8 @@ def term_predicate(folded: Column, term: str | None) -> Column:
         return F.lit(True)
     if all(set(seg) == {"_"} for seg in segments):
         return F.length(folded) >= F.lit(sum(len(seg) for seg in segments))
-    if all("_" not in seg for seg in segments):
-        if len(segments) == 1:
-            return folded.contains(F.lit(segments[0]))
-        found = F.lit(True)
-        start = F.lit(1)
-        for seg in segments:
-            at = F.call_function("locate", F.lit(seg), folded, start)
-            found = found & (at > 0)
-            start = F.when(at > 0, at + F.lit(len(seg))).otherwise(F.lit(1))
-        return found
+    if len(segments) == 1 and "_" not in segments[0]:
+        return folded.contains(F.lit(segments[0]))
     regex = "(?s)\\A" + "".join(f"(?>.*?{_segment_regex(seg)})" for seg in segments)
     return folded.rlike(regex)
 
@@ -88,5 +81,5 @@ def term_predicate(folded: Column, term: str | None) -> Column:
 def name_matches(name: Column | str, term: Column | str | None) -> Column:
     """True where ``name`` is found by the search ``term`` (a literal or a column)."""
     if isinstance(term, Column):
-        return F.like(fold_ascii(name), like_pattern(term))
+        return F.rlike(fold_ascii(name), term_regex(term))
     return term_predicate(fold_ascii(name), term)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.age import with_coerced_age
@@ -49,3 +49,22 @@ def duplicate_students(roster: DataFrame) -> DataFrame:
     return roster.join(groups, cond, "inner").select(
         roster["id"], groups["first_id"], groups["copies"].cast("long").alias("copies")
     )
+
+
+def class_summary(roster: DataFrame) -> DataFrame:
+    """Per class: ``students``, ``age_unread`` (no integer age) and ``median_age``.
+
+    The median is the smallest stored age that at least half of the class's ages do
+    not exceed. It is found over one row per class and age, so a large class is
+    never sorted student by student.
+    """
+    ages = roster.groupBy("class_name", "age").agg(F.count(F.lit(1)).alias("n"))
+    by_age = Window.partitionBy("class_name").orderBy(F.col("age").asc_nulls_last())
+    known = F.when(F.col("age").isNotNull(), F.col("n"))
+    counted = ages.select(
+        "*", F.sum(known).over(by_age).alias("_below"), F.sum(known).over(Window.partitionBy("class_name")).alias("_known"))
+    return counted.groupBy("class_name").agg(
+        F.sum("n").alias("students"),
+        F.coalesce(F.sum(F.when(F.col("age").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("age_unread"),
+        F.min(F.when(F.col("_below") * 2 >= F.col("_known"), F.col("age"))).alias("median_age"),
+    )

@@ -2,7 +2,7 @@
 
 A single search is a filter whose pattern folds to a constant, so Catalyst can
 simplify it (a term without wildcards becomes ``Contains``). Many searches at
-once are a join of the roster with a table of terms: LIKE has no equality key,
+once are a join of the roster with a table of terms: a pattern has no equality key,
 so the terms side is broadcast and each roster row is tested against each term.
 That side is only broadcast in slices of a checked size; a longer list of terms
 is answered slice by slice and the results unioned, so no executor ever holds
@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.age import age_shown
 from rollbook.operators.parallel import spread
-from rollbook.functions.text import fold_ascii, like_pattern, name_matches, term_predicate
+from rollbook.functions.text import fold_ascii, name_matches, term_predicate, term_regex
 
 # Terms broadcast in one slice of a multi-term search.
 MAX_BROADCAST_TERMS = 10_000
-# Term lists up to this size are searched with literal patterns, in chunks per expression.
+# Term lists up to this size are searched with literal patterns, compiled once per task.
 MAX_LITERAL_TERMS = 2_000
-LITERAL_CHUNK = 100
 
 
 def search_name(roster: DataFrame, term: str | None) -> DataFrame:
@@ -117,9 +116,9 @@ def search_many(roster: DataFrame, terms: DataFrame, max_broadcast_terms: int =
         return names.select(F.lit(None).cast(key_type).alias("term_id"), "id").limit(0)
     if listed is not None:
         return _literal_matches(names, listed, key_type)
-    patterns = terms.select("term_id", like_pattern(F.col("term")).alias("_pattern"))
+    patterns = terms.select("term_id", term_regex(F.col("term")).alias("_pattern"))
     parts = [
-        names.join(F.broadcast(part), F.like(F.col("_folded"), F.col("_pattern"))).select("term_id", "id")
+        names.join(F.broadcast(part), F.rlike(F.col("_folded"), F.col("_pattern"))).select("term_id", "id")
         for part in term_slices(patterns, "term_id", max_broadcast_terms)
     ]
     result = parts[0]

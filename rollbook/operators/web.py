@@ -21,7 +21,7 @@ from rollbook.functions.routes import (
     route_id,
     search_term,
 )
-from rollbook.functions.text import fold_ascii, like_pattern, term_predicate
+from rollbook.functions.text import fold_ascii, term_predicate, term_regex
 from rollbook.operators.changes import (
     LONG_MIN,
     ApplyOptions,
@@ -218,18 +218,22 @@ def page_totals(roster: DataFrame, parsed: DataFrame, resolved: ResolvedChanges,
                    .where(F.col("term_key").isNotNull())) if hits else folded.select(
             "start", "end", F.lit(None).cast("string").alias("term_key")).limit(0)
     else:
-        patterns = keys.select("term_key", like_pattern(F.col("term_key")).alias("_pattern"))
+        patterns = keys.select("term_key", term_regex(F.col("term_key")).alias("_pattern"))
         matched = None
         for part in term_slices(patterns, "term_key", MAX_BROADCAST_TERMS):
-            piece = folded.join(F.broadcast(part), F.like(F.col("_folded"), F.col("_pattern"))).select(
+            piece = folded.join(F.broadcast(part), F.rlike(F.col("_folded"), F.col("_pattern"))).select(
                 "start", "end", "term_key")
             matched = piece if matched is None else matched.unionByName(piece)
 
     no_req = F.lit(None).cast("long").alias("req_id")
+    # All that happens to a term at one time is one event: the stored roster, which was
+    # there before every request, is a row per term and not a row per student.
+    steps = F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("delta")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("delta")))
     events = (
-        matched.select("term_key", F.col("start").alias("at"), F.lit(1).alias("delta"), no_req)
-        .unionByName(matched.where(F.col("end").isNotNull())
-                     .select("term_key", F.col("end").alias("at"), F.lit(-1).alias("delta"), no_req))
+        matched.select("term_key", F.explode(steps).alias("s")).where(F.col("s.at").isNotNull())
+        .groupBy("term_key", F.col("s.at").alias("at")).agg(F.sum("s.delta").cast("int").alias("delta"))
+        .select("term_key", "at", "delta", no_req)
         .unionByName(pages.select("term_key", F.col("req_id").alias("at"), F.lit(0).alias("delta"), "req_id"))
     )
     summed = running_total(materialize(events, "page_events"), "term_key", "at", "delta", "total", rows_per_bucket)

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.age import with_coerced_age
 from rollbook.operators import changes as C
-from rollbook.operators.ranking import rank_by
+from rollbook.operators.ranking import next_in_key, rank_by
 from rollbook.schema import OUTCOME_NAMES, ROSTER_COLUMNS
 from rollbook.session import materialize, new_job_dir
 from rollbook.sources.store import RosterStore, RosterVersion
 from rollbook.sources.tables import counter_values, read_change_log, read_counter, read_roster
 
-# Valid change rows applied per step by the batched backfill.
-DEFAULT_ROWS_PER_RUN = 50_000
+# Runs of a batched backfill unless a run's size is given. Each run rewrites the roster, so their number is fixed.
+DEFAULT_RUNS = 4
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -191,13 +191,16 @@ def roster_as_of_seq(spark: SparkSession, tables_dir: str, as_of_seq: int | None
     return C.fold_changes(roster, resolved.materialized().applied)
 
 
-def run_boundaries(changes: DataFrame, last_seq: int, rows_per_run: int) -> list[int]:
+def run_boundaries(changes: DataFrame, last_seq: int, rows_per_run: int | None) -> list[int]:
     """Highest seq of each run of ``rows_per_run`` distinct valid changes above ``last_seq``.
 
+    Without a size, the changes are cut into ``DEFAULT_RUNS`` equal runs.
+
     A bounded list (one value per run) reaches the driver; the runs themselves
     are read later by seq range, which the Parquet scan prunes by statistics.
     """
     valid = materialize(C.classify_changes(changes, last_seq).where(F.col("reason").isNull()).select("seq"), "runs")
+    rows_per_run = rows_per_run or max(1, -(-valid.count() // DEFAULT_RUNS))
     ranked = rank_by(valid, "seq", "_r")
     ends = ranked.where((F.col("_r") % rows_per_run) == 0).select("seq")
     return sorted(r["seq"] for r in ends.collect())
@@ -210,37 +213,101 @@ def apply_in_runs(
     changes: DataFrame,
     last_id: int,
     last_seq: int,
-    rows_per_run: int,
+    rows_per_run: int | None = None,
 ) -> RosterVersion:
     """Apply the feed run by run, saving after each; resumes after the last saved run.
 
     Valid changes above ``last_seq`` are cut in seq order into runs of
     ``rows_per_run``; a stale or invalid row goes with the run whose seq range
-    holds it (the last run takes everything above the last cut). On restart the
-    store's saved last_seq shows which runs are done.
+    holds it (the last run takes everything above the last cut). On restart only
+    what lies above the store's saved last_seq is cut and applied, so the size of a
+    run may change and the feed may have grown meanwhile.
     """
     if store.latest() is None:
         store.save(roster, (last_id, last_seq), batch_id=-1)
-    cuts = run_boundaries(changes, last_seq, rows_per_run)
     version = store.latest()
+    done = -1 if version.batch_id is None else version.batch_id
+    if done >= 0:
+        changes = changes.where(F.col("seq") > version.last_seq)
+        if changes.isEmpty():
+            return version
+    cuts = run_boundaries(changes, version.last_seq, rows_per_run)
     lower = None
-    for run, upper in enumerate(cuts + [None]):
+    for run, upper in enumerate(cuts + [None], done + 1):
         in_run = changes
         if lower is not None:
             in_run = in_run.where(F.col("seq") > lower)
         if upper is not None:
             in_run = in_run.where(F.col("seq") <= upper)
         lower = upper
-        if version.batch_id is not None and version.batch_id >= run:
-            continue
         version, _ = apply_to_store(store, store.read_rows(version), in_run,
                                     version.last_id, version.last_seq, batch_id=run)
     return version
 
 
-def apply_change_log_in_batches(spark: SparkSession, tables_dir: str, rows_per_run: int = DEFAULT_ROWS_PER_RUN,
+def apply_change_log_in_batches(spark: SparkSession, tables_dir: str, rows_per_run: int | None = None,
                                 store_root: str | None = None) -> DataFrame:
     """Backfill the feed in consecutive seq runs, saving after each run."""
     roster, changes, last_id, last_seq = _inputs(spark, tables_dir)
     store = RosterStore(spark, store_root or new_job_dir(spark, "apply_in_batches"))
     return store.read_rows(apply_in_runs(spark, store, roster, changes, last_id, last_seq, rows_per_run))
+
+
+def _utc_day(time: str):
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined changes per UTC day and reason, to watch the health of the feed."""
+    _, changes, _, last_seq = _inputs(spark, tables_dir)
+    rows = C.quarantined(C.classify_changes(changes, last_seq))
+    return rows.groupBy(_utc_day("logged_at").alias("day"), "reason").agg(F.count(F.lit(1)).alias("changes"))
+
+
+def enrolment_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students added and removed per UTC day, and the number enrolled after it.
+
+    Days follow ``logged_at``. The running number is a window over one row per day.
+    """
+    roster, resolved = _resolve(spark, tables_dir)
+    counted = resolved.applied.where(F.col("outcome").isin("inserted", "deleted")).groupBy(
+        _utc_day("logged_at").alias("day")
+    ).agg(F.count_if(F.col("outcome") == "inserted").alias("added"), F.count_if(F.col("outcome") == "deleted").alias("removed"))
+    so_far = F.sum(F.col("added") - F.col("removed")).over(Window.partitionBy(F.lit(0)).orderBy("day"))
+    return counted.select("day", "added", "removed", (F.lit(roster.count()) + so_far).alias("students"))
+
+
+def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state each student was stored in, and from which change to which it held."""
+    roster, resolved = _resolve(spark, tables_dir, reread=True)
+    events = roster.select("id", F.lit(C.LONG_MIN).alias("at")).unionByName(
+        resolved.applied.where(F.col("outcome").isin("inserted", "updated", "deleted")).select("id", F.col("seq").alias("at")))
+    spans = materialize(next_in_key(events, "id", "at", "to_seq"), "spans")
+    stored = C.stored_rows(resolved.applied.where(F.col("outcome").isin("inserted", "updated")), "id", "seq")
+    first = roster.join(spans.where(F.col("at") == C.LONG_MIN).select("id", "to_seq"), "id").select(
+        "id", F.lit(None).cast("long").alias("from_seq"), "to_seq", *ROSTER_COLUMNS[1:])
+    # A change's seq is unique, so one very active student is spread over the join's tasks.
+    later = stored.join(spans.select(F.col("at").alias("seq"), "to_seq"), "seq").select(
+        "id", F.col("seq").alias("from_seq"), "to_seq", *ROSTER_COLUMNS[1:])
+    return first.unionByName(later)
+
+
+def roster_versions_diff(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                         versions: tuple[int, int] | None = None) -> DataFrame:
+    """Students added, removed or changed between two saved roster versions.
+
+    ``versions`` are two version numbers of the store at ``store_root``. Without them
+    the feed is applied in two halves to a new store, and its two versions compared.
+    """
+    store = RosterStore(spark, store_root or new_job_dir(spark, "roster_versions"))
+    if versions is None:
+        roster, changes, last_id, last_seq = _inputs(spark, tables_dir)
+        highest = max(changes.agg(F.max("seq")).first()[0] or last_seq, last_seq)
+        middle = (last_seq + highest) // 2
+        older, _ = apply_to_store(store, roster, changes.where(F.col("seq") <= middle), last_id, last_seq)
+        newer, _ = apply_to_store(
+            store, store.read_rows(older), changes.where(F.col("seq") > middle), older.last_id, older.last_seq)
+    else:
+        older, newer = map(store.version, versions)
+    return C.changed_students(store.read_rows(older), store.read_rows(newer))

@@ -22,7 +22,12 @@ DEFAULT_TERM = "ana"
 
 
 def scan_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored row, read with the declared schema (a differing file is an error)."""
+    """Every stored row, read with the declared schema.
+
+    A file of other types and a roster without its counter, which is written last,
+    are errors.
+    """
+    counter_values(read_counter(spark, tables_dir))
     return read_roster(spark, tables_dir)
 
 
@@ -92,6 +97,11 @@ def duplicate_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.duplicate_students(read_roster(spark, tables_dir))
 
 
+def class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students, unread ages and the typical age of each class."""
+    return audit.class_summary(read_roster(spark, tables_dir))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -99,16 +109,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create an empty roster and counter (0, -1) in ``tables_dir`` unless one exists.
+    """Create an empty roster and its counter (0, -1) in ``tables_dir``, each unless it exists.
 
-    An existing roster is left as it is; the result is the roster read back.
+    An existing roster is left as it is, and one whose creation stopped before the
+    counter gets it now. A counter is never made for a roster with students, whose
+    last id it would have to know. The result is the roster read back.
     """
-    roster_path = table_path(tables_dir, "roster")
+    roster_path, counter_path = table_path(tables_dir, "roster"), table_path(tables_dir, "roster_counter")
     if not _exists(spark, roster_path):
         spark.createDataFrame([], S.ROSTER).write.mode("errorifexists").parquet(roster_path)
-        counter_path = table_path(tables_dir, "roster_counter")
-        if not _exists(spark, counter_path):
-            spark.createDataFrame([(0, -1)], S.COUNTER).coalesce(1).write.mode("errorifexists").parquet(counter_path)
+    if not _exists(spark, counter_path):
+        if not read_roster(spark, tables_dir).isEmpty():
+            raise FileNotFoundError(f"{roster_path} holds students but {counter_path} is missing")
+        spark.createDataFrame([(0, -1)], S.COUNTER).coalesce(1).write.mode("errorifexists").parquet(counter_path)
     return read_roster(spark, tables_dir)
 
 

@@ -100,6 +100,12 @@ class RosterStore:
                 return self._load(number)
         return None
 
+    def version(self, number: int) -> RosterVersion:
+        """One committed version; an absent or unfinished one is an error."""
+        if not self._committed(number):
+            raise FileNotFoundError(f"no committed version {number} under {self.root}")
+        return self._load(number)
+
     def _load(self, number: int) -> RosterVersion:
         path = self.version_path(number)
         row = self.spark.read.schema(COUNTER_ROW).parquet(f"{path}/counter").collect()[0]

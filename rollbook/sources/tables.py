@@ -35,12 +35,12 @@ def _modified(spark: SparkSession, path: str) -> int:
 def read_table(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``declared``, failing on any schema difference.
 
-    Reading the stored schema costs a small Spark job, so a path is checked
-    once per modification time.
+    The schemas of all its files are read, which costs a small Spark job, so a path
+    is checked once per modification time.
     """
     key = (path, _modified(spark, path), declared.simpleString())
     if key not in _checked:
-        found = spark.read.parquet(path).schema
+        found = spark.read.option("mergeSchema", True).parquet(path).schema
         if _shape(found) != _shape(declared):
             raise SchemaMismatch(f"{path}: expected {_shape(declared)}, found {_shape(found)}")
         _checked.add(key)

@@ -9,6 +9,7 @@ current match count of every search term.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,10 @@ from rollbook.sources.store import RosterStore, RosterVersion
 
 
 def _running_counts(store: RosterStore, version: RosterVersion, outcomes: DataFrame) -> DataFrame:
-    batch = C.outcome_counts(outcomes, S.OUTCOME_NAMES)
+    # A copy of a change that an earlier batch has seen is late, but no other change.
+    seen = store.read_table("outcomes", outcomes.schema).select("seq")
+    repeated = outcomes.where(F.col("outcome") == "stale").select("seq").join(seen, "seq", "left_semi")
+    batch = C.outcome_counts(outcomes.join(repeated, "seq", "left_anti"), S.OUTCOME_NAMES)
     previous_path = version.table_path("outcome_counts")
     if not store._exists(previous_path):
         return batch
@@ -40,7 +44,7 @@ def make_batch_handler(
     order_col: str,
     terms: DataFrame | None = None,
     advance_seq: bool = True,
-    side_tables: Callable[[DataFrame, C.ResolvedChanges], dict[str, DataFrame]] | None = None,
+    side_tables: Callable[[DataFrame, C.ResolvedChanges, RosterVersion], dict[str, DataFrame]] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function applying each micro-batch to ``store``.
 
@@ -57,7 +61,7 @@ def make_batch_handler(
         pending.write("quarantine", resolved.quarantine)
         applied = pending.write("outcomes", resolved.applied)
         pending.write("outcome_counts", _running_counts(store, version, applied))
-        for name, frame in (side_tables(batch, resolved) if side_tables else {}).items():
+        for name, frame in (side_tables(batch, resolved, version) if side_tables else {}).items():
             pending.write(name, frame)
         rows = C.fold_changes(roster, applied)
         if terms is not None:
@@ -87,22 +91,23 @@ def run_stream(
     schema,
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Consume every file now in ``source_dir`` matching ``file_glob``, then stop.
+    """Consume everything now stored under ``source_dir``/``file_glob``, then stop.
 
-    Batches split the input only between files. The checkpoint remembers which
-    files were consumed, so a later run (after a stop, or once more files have
-    arrived) continues where this one ended.
+    The glob may match single files or tables saved as folders of files. Files of
+    one table overlap in their order, so by default all that is there makes one
+    batch; ``max_files_per_trigger`` asks for smaller ones, whose overlapping rows
+    are late. The checkpoint remembers which files were consumed, so a later run
+    (after a stop, or once more files have arrived) continues where this one ended.
     """
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    # The source lists a plain path as a folder, and a pattern as whatever it matches.
+    pattern = file_glob if re.search(r"[*?\[{]", file_glob) else f"{file_glob[:-1]}[{file_glob[-1]}]"
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(handler)
+        reader.parquet(f"{source_dir}/{pattern}").writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -123,8 +128,13 @@ def web_log_handler(store: RosterStore, options: C.ApplyOptions = C.ApplyOptions
         parsed = W.parse_web_requests(batch)
         return W.replay_requests(roster, parsed, version.last_id, version.position, options=options)
 
-    def per_request(batch: DataFrame, resolved: C.ResolvedChanges) -> dict[str, DataFrame]:
-        # one outcome per request of the batch; late ones keep the outcome "stale"
-        return {"request_outcomes": W.request_outcomes(W.parse_web_requests(batch), resolved)}
+    def per_request(batch: DataFrame, resolved: C.ResolvedChanges, version: RosterVersion) -> dict[str, DataFrame]:
+        """One outcome per request of the batch, and all late requests, reads included, as they came."""
+        outcomes = W.request_outcomes(W.parse_web_requests(batch), resolved)
+        late = F.col("req_id") <= F.lit(version.position) if version.position is not None else F.lit(False)
+        return {
+            "request_outcomes": outcomes.withColumn("outcome", F.when(late, F.lit("stale")).otherwise(F.col("outcome"))),
+            "late_requests": batch.where(late),
+        }
 
     return make_batch_handler(store, resolve, "req_id", advance_seq=False, side_tables=per_request)

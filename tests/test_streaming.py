@@ -34,10 +34,10 @@ def test_stream_in_several_runs_equals_batch_apply(spark, scratch):
     handler = change_feed_handler(store, terms(spark, [None, "ana", "jo_o"]))
     # first run sees two files, the restart sees the rest
     write_feed_files(source, [CHANGES[:5], CHANGES[5:9]])
-    run_stream(spark, source, "part*.parquet", S.CHANGES, handler, f"{scratch}/ckpt")
+    run_stream(spark, source, "part*.parquet", S.CHANGES, handler, f"{scratch}/ckpt", max_files_per_trigger=1)
     assert store.latest().batch_id == 1
     write_feed_files(source, [CHANGES[9:14], CHANGES[14:]], start=2)
-    run_stream(spark, source, "part*.parquet", S.CHANGES, handler, f"{scratch}/ckpt")
+    run_stream(spark, source, "part*.parquet", S.CHANGES, handler, f"{scratch}/ckpt", max_files_per_trigger=1)
     latest = store.latest()
     assert sorted(store.read_rows().collect()) == sorted(FINAL)
     assert (latest.last_id, latest.last_seq) == (13, 18)
@@ -108,7 +108,7 @@ def test_web_log_stream_with_a_late_request(spark, scratch):
         pq.write_table(table, f"{source}/part{i:03d}.parquet")
     store = RosterStore(spark, f"{scratch}/store")
     seed_store(store, students(spark), (LAST_ID, 0))
-    run_stream(spark, source, "part*.parquet", S.WEB_REQUESTS, web_log_handler(store), f"{scratch}/ckpt")
+    run_stream(spark, source, "part*.parquet", S.WEB_REQUESTS, web_log_handler(store), f"{scratch}/ckpt", max_files_per_trigger=1)
     latest = store.latest()
     rows = {r.id: (r.name, r.age) for r in store.read_rows().collect()}
     assert rows[11] == ("Eva", 9) and rows[1] == ("Ana S.", 13)
