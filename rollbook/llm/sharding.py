@@ -16,8 +16,8 @@ def interleave_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataF
     """Assign every document a shard and a slot so that each shard is a small copy of the corpus.
 
     Proportional stratified interleaving: the rows of each source are shuffled by a
-    seeded hash and ranked, a row's fractional rank is (rank + 1/2) / rows of its
-    source, and all rows sorted by fractional rank are cut into ``shards`` runs
+    seeded hash and ranked, a row's fractional rank is (rank + the source's start in
+    [0, 1)) / rows of its source, and all rows sorted by fractional rank are cut into ``shards`` runs
     whose row counts differ by at most one.
 
     Takes ``doc_id``, ``source`` and ``text``; other columns are ignored. Returns
@@ -40,10 +40,12 @@ def interleave_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataF
     ranked = with_running_total(
         rows, "rank", F.lit(1), place_of_key(F.col("key")), ["key", "doc_id", "text_crc32"], total, within="source"
     )
-    per_source = rows.groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("_rows"))
+    # Each source starts at a place of its own, or all sources of one row would meet in the middle.
+    per_source = rows.groupBy(F.col("source").alias("_source")).agg(F.count("*").alias("_rows")).withColumn(
+        "_start", place_of_key(shuffle_key(seed, F.col("_source"))))
     placed = materialize(
         ranked.join(per_source, F.col("source").eqNullSafe(F.col("_source"))).select(
-            *ranked.columns, ((F.col("rank") + 0.5) / F.col("_rows")).alias("fraction")
+            *ranked.columns, ((F.col("rank") + F.col("_start")) / F.col("_rows")).alias("fraction")
         ),
         "shard-fractions",
     )

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from rollbook.llm.labelled import labelled_sample
 
 #: Labelled documents of each class that a model is trained on, at most.
-TRAINING_ROWS = 1_500
+TRAINING_ROWS = 1_000
 LENGTHS, BUCKET_BITS, SIZE = (4, 5), 18, 8
 #: Bytes in a passage, and between the starts of two passages.
-PASSAGE, STEP = 64, 16
+PASSAGE, STEP = 32, 8
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
@@ -72,7 +72,7 @@ class SubwordModel:
         return float(1 / (1 + np.exp(-np.clip(_passages(self.weights[buckets], starts).max() + self.bias, -50, 50))))
 
 
-def fit_subword_model(texts: list[str | None], flags: np.ndarray, epochs: int = 30, seed: int = 0) -> SubwordModel:
+def fit_subword_model(texts: list[str | None], flags: np.ndarray, epochs: int = 40, seed: int = 0) -> SubwordModel:
     """Train n-gram vectors and softmax together, with one adaptive step per epoch.
 
     The first quarter of the epochs looks at whole texts, to find which n-grams
