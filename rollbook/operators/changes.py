@@ -258,6 +258,20 @@ def fold_changes(roster: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
+def without_deletes(applied: DataFrame, first_seq: int | None = None, last_seq: int | None = None) -> DataFrame:
+    """Resolved changes without the deletes from ``first_seq`` to ``last_seq`` (None: no bound).
+
+    Folding them brings those students back as they were: what named a student after
+    its delete was not found, so its last accepted update is from before.
+    """
+    undone = F.col("outcome") == "deleted"
+    if first_seq is not None:
+        undone &= F.col("seq") >= first_seq
+    if last_seq is not None:
+        undone &= F.col("seq") <= last_seq
+    return applied.where(~undone)
+
+
 def next_counter(classified: DataFrame, last_id: int, last_seq: int | None) -> DataFrame:
     """One row: last_id grown by the admitted inserts, last_seq the highest seq seen."""
     highest = F.max("seq")

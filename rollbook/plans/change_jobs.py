@@ -147,6 +147,22 @@ def apply_change_log(spark: SparkSession, tables_dir: str, store_root: str | Non
     return store.read_rows(version)
 
 
+def restore_removed_students(spark: SparkSession, tables_dir: str, first_seq: int | None = None,
+                             last_seq: int | None = None, store_root: str | None = None) -> DataFrame:
+    """Apply the feed but bring back students deleted by its changes ``first_seq`` to ``last_seq``.
+
+    They keep their ids and the fields stored just before the delete. Without bounds
+    every deleted student comes back. The result is saved as a new version.
+    """
+    roster, changes, last_id, counter_seq = _inputs(spark, tables_dir)
+    resolved = C.resolve_changes(roster, changes, last_id, counter_seq)
+    store = RosterStore(spark, store_root or new_job_dir(spark, "restore_removed_students"))
+    pending = store.begin()
+    applied = pending.write("outcomes", resolved.applied)
+    rows = C.fold_changes(roster, C.without_deletes(applied, first_seq, last_seq))
+    return store.read_rows(pending.commit(rows, C.next_counter(resolved.classified, last_id, counter_seq)))
+
+
 def change_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``seq, op, id, outcome`` for every distinct change of the feed."""
     _, resolved = _resolve(spark, tables_dir)

@@ -40,11 +40,22 @@ def stream_search_counts(spark: SparkSession, tables_dir: str, job_dir: str | No
         store.latest().table_path("search_counts"))
 
 
-def stream_web_requests(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
-    """Keep a saved roster current from the request log read as a stream; return its rows."""
-    job = job_dir or new_job_dir(spark, "stream_web_requests")
+def _web_stream(spark: SparkSession, tables_dir: str, name: str, page_totals: bool = False,
+                job_dir: str | None = None) -> RosterStore:
+    job = job_dir or new_job_dir(spark, name)
     store = RosterStore(spark, f"{job}/store")
     seed_store(store, read_roster(spark, tables_dir), counter_values(read_counter(spark, tables_dir)))
     run_stream(spark, tables_dir, "web_requests.parquet", S.WEB_REQUESTS,
-               web_log_handler(store), f"{job}/checkpoint")
-    return store.read_rows()
+               web_log_handler(store, page_totals=page_totals), f"{job}/checkpoint")
+    return store
+
+
+def stream_web_requests(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Keep a saved roster current from the request log read as a stream; return its rows."""
+    return _web_stream(spark, tables_dir, "stream_web_requests", job_dir=job_dir).read_rows()
+
+
+def stream_page_totals(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Per page asked for: its requests and the students it shows now, kept current while the log streams in."""
+    store = _web_stream(spark, tables_dir, "stream_page_totals", page_totals=True, job_dir=job_dir)
+    return spark.read.schema(S.PAGE_TOTALS).parquet(store.latest().table_path("page_totals"))

@@ -80,3 +80,6 @@ OUTCOME_NAMES = [
     "updated",
     "deleted",
 ]
+
+#: Pages of the front end by search term (null: the full list), with their requests and current student count.
+PAGE_TOTALS = "term string, requests long, total long"

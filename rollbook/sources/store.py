@@ -181,17 +181,20 @@ class PendingVersion:
         frame.write.mode("errorifexists").parquet(target)
         return self.store.spark.read.schema(frame.schema).parquet(target)
 
-    def commit(self, rows: DataFrame, counter: DataFrame | tuple[int, int],
+    def write_rows(self, rows: DataFrame) -> DataFrame:
+        """Write the students and return them read back, for side tables that are computed from them."""
+        return self.write("rows", rows.select(*S.ROSTER_COLUMNS).sortWithinPartitions("id"))
+
+    def commit(self, rows: DataFrame | None, counter: DataFrame | tuple[int, int],
                batch_id: int | None = None, position: int | None = None) -> RosterVersion:
-        """Write the rows, then the counter row that commits the version.
+        """Write the rows (None: ``write_rows`` has), then the counter row that commits the version.
 
         ``batch_id`` and ``position`` (the highest order key a stream has
         applied) are saved with the counter for streaming jobs.
         """
         spark = self.store.spark
-        (rows.select(*S.ROSTER_COLUMNS)
-             .sortWithinPartitions("id")
-             .write.mode("errorifexists").parquet(f"{self.path}/rows"))
+        if rows is not None:
+            self.write_rows(rows)
         if isinstance(counter, tuple):
             counter = spark.createDataFrame([counter], S.COUNTER)
         (counter.select(F.col("last_id").cast("long"), F.col("last_seq").cast("long"),

@@ -19,6 +19,7 @@ from rollbook import schema as S
 from rollbook.operators import changes as C
 from rollbook.operators import web as W
 from rollbook.operators.search import count_matches
+from rollbook.session import materialize
 from rollbook.sources.store import RosterStore, RosterVersion
 
 
@@ -38,17 +39,37 @@ def _running_counts(store: RosterStore, version: RosterVersion, outcomes: DataFr
     )
 
 
+def _page_totals(store: RosterStore, version: RosterVersion, batch: DataFrame, rows: DataFrame) -> DataFrame:
+    """``term, requests, total`` per page asked for so far, with the students it shows among ``rows``."""
+    pages = W.parse_web_requests(batch).where(F.col("action").isin("list", "search")).select(
+        "req_id", "term").dropDuplicates(["req_id"])
+    if version.position is not None:
+        # Only a late request can be a copy of one that an earlier batch has counted.
+        late = F.col("req_id") <= version.position
+        seen = store.read_table("request_outcomes", "req_id long")
+        pages = pages.where(~late).unionByName(pages.where(late).join(seen, "req_id", "left_anti"))
+    counts = pages.groupBy("term").agg(F.count(F.lit(1)).alias("requests"))
+    previous = version.table_path("page_totals")
+    if store._exists(previous):
+        earlier = store.spark.read.schema(S.PAGE_TOTALS).parquet(previous).select("term", "requests")
+        counts = earlier.unionByName(counts).groupBy("term").agg(F.sum("requests").alias("requests"))
+    terms = materialize(counts.withColumn("term_id", F.xxhash64("term")), "page-requests")
+    totals = count_matches(rows, terms).select("term_id", "total")
+    return terms.join(totals, "term_id").select("term", "requests", "total")
+
+
 def make_batch_handler(
     store: RosterStore,
     resolve: Callable[[DataFrame, DataFrame, RosterVersion], C.ResolvedChanges],
     order_col: str,
     terms: DataFrame | None = None,
     advance_seq: bool = True,
-    side_tables: Callable[[DataFrame, C.ResolvedChanges, RosterVersion], dict[str, DataFrame]] | None = None,
+    side_tables: Callable[[DataFrame, C.ResolvedChanges, RosterVersion, DataFrame], dict[str, DataFrame]] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function applying each micro-batch to ``store``.
 
-    ``side_tables`` may add tables of the batch to the saved version.
+    ``side_tables`` may add tables of the batch to the saved version; it also gets the
+    rows after the batch, as written.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -61,9 +82,9 @@ def make_batch_handler(
         pending.write("quarantine", resolved.quarantine)
         applied = pending.write("outcomes", resolved.applied)
         pending.write("outcome_counts", _running_counts(store, version, applied))
-        for name, frame in (side_tables(batch, resolved, version) if side_tables else {}).items():
+        rows = pending.write_rows(C.fold_changes(roster, applied))
+        for name, frame in (side_tables(batch, resolved, version, rows) if side_tables else {}).items():
             pending.write(name, frame)
-        rows = C.fold_changes(roster, applied)
         if terms is not None:
             pending.write("search_counts", count_matches(rows, terms))
         highest = batch.agg(F.max(order_col)).collect()[0][0]
@@ -73,7 +94,7 @@ def make_batch_handler(
         else:
             counter = C.next_counter(resolved.classified, version.last_id, None).select(
                 "last_id", F.lit(version.last_seq).cast("long").alias("last_seq"))
-        pending.commit(rows, counter, batch_id, position)
+        pending.commit(None, counter, batch_id, position)
 
     return handle
 
@@ -123,16 +144,21 @@ def change_feed_handler(store: RosterStore, terms: DataFrame | None = None,
     return make_batch_handler(store, resolve, "seq", terms)
 
 
-def web_log_handler(store: RosterStore, options: C.ApplyOptions = C.ApplyOptions()) -> Callable[[DataFrame, int], None]:
+def web_log_handler(store: RosterStore, options: C.ApplyOptions = C.ApplyOptions(),
+                    page_totals: bool = False) -> Callable[[DataFrame, int], None]:
+    """Replay each micro-batch of requests; with ``page_totals`` also keep the count of every page asked for."""
+
     def resolve(roster: DataFrame, batch: DataFrame, version: RosterVersion) -> C.ResolvedChanges:
         parsed = W.parse_web_requests(batch)
         return W.replay_requests(roster, parsed, version.last_id, version.position, options=options)
 
-    def per_request(batch: DataFrame, resolved: C.ResolvedChanges, version: RosterVersion) -> dict[str, DataFrame]:
+    def per_request(batch: DataFrame, resolved: C.ResolvedChanges, version: RosterVersion,
+                    rows: DataFrame) -> dict[str, DataFrame]:
         """One outcome per request of the batch, and all late requests, reads included, as they came."""
         outcomes = W.request_outcomes(W.parse_web_requests(batch), resolved)
         late = F.col("req_id") <= F.lit(version.position) if version.position is not None else F.lit(False)
-        return {
+        pages = {"page_totals": _page_totals(store, version, batch, rows)} if page_totals else {}
+        return pages | {
             "request_outcomes": outcomes.withColumn("outcome", F.when(late, F.lit("stale")).otherwise(F.col("outcome"))),
             "late_requests": batch.where(late),
         }

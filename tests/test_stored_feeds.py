@@ -112,3 +112,14 @@ def test_history_summaries_and_versions_agree_with_the_feed(spark, data_root, fo
     middle = CJ.roster_as_of_seq(spark, tables, (last + highest) // 2)
     want = {tuple(r) for r in CJ.C.changed_students(middle, live).collect()}
     assert {tuple(r) for r in CJ.roster_versions_diff(spark, tables).collect()} == want
+
+
+def test_deleted_students_come_back_as_they_were(spark, data_root):
+    applied = CJ.C.resolve_changes(students(spark), changes(spark), LAST_ID, 0).materialized().applied
+    after = lambda *bounds: set(CJ.C.fold_changes(students(spark), CJ.C.without_deletes(applied, *bounds)).collect())
+    eva, joao = (11, "Eva Luz", 10, None, "5A"), (3, "João Reis", 12, None, "7B")
+    assert after() == {*FINAL, eva, joao}
+    assert after(6, 15) == {*FINAL, joao} and after(None, 5) == {*FINAL, eva} and after(6, 14) == set(FINAL)
+    tables = f"{data_root}/odd"
+    restored = CJ.restore_removed_students(spark, tables)
+    assert restored.count() == restored.select("id").distinct().count() == CJ.student_lifecycles(spark, tables).count()

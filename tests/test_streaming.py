@@ -77,6 +77,24 @@ def test_batches_equal_one_apply(spark, scratch):
     assert store.read_table("outcomes", resolved.applied.schema).count() == len(CHANGES)
 
 
+def test_page_totals_stay_current(spark, scratch):
+    from rollbook.streaming.apply_stream import web_log_handler
+    from test_web import REQUESTS, STAMP
+
+    batch = lambda rows: spark.createDataFrame([(r[0], STAMP, *r[1:5]) for r in rows], S.WEB_REQUESTS)
+    store = RosterStore(spark, f"{scratch}/store")
+    seed_store(store, students(spark), (LAST_ID, 0))
+    handler = web_log_handler(store, page_totals=True)
+    shown = lambda: {r.term: (r.requests, r.total) for r in spark.read.parquet(store.latest().table_path("page_totals")).collect()}
+    handler(batch(REQUESTS[:4]), 0)
+    assert shown() == {None: (3, 8), "ana": (1, 3)}
+    # Made-up requests: a copy of an earlier search, a removal and a new search after the rest of the log.
+    more = [REQUESTS[1], (22, "GET", "/remover/1", None, None), (23, "GET", "/", {"busca": "EVA"}, None)]
+    handler(batch(REQUESTS[4:] + more), 1)
+    handler(batch(REQUESTS[4:] + more), 1)  # delivered again after a stop
+    assert shown() == {None: (3, 7), "ana": (1, 2), "EVA": (1, 1)}
+
+
 def test_web_log_stream_with_a_late_request(spark, scratch):
     import datetime
 
