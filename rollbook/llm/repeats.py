@@ -166,9 +166,12 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key")).where(F.octet_length("text") >= length)
     every_run = materialize(
         keyed.mapInPandas(_runs(length), "key long, gram long, at int, first int, count int, whole long"), "runs")
-    again = every_run.groupBy("gram").agg(F.count("*").alias("_n")).where("_n > 1").select("gram")
+    # Stored first: Spark splits a join's very frequent keys only where both sides come straight from a shuffle.
+    again = materialize(
+        every_run.groupBy("gram").agg(F.count("*").alias("_n")).where("_n > 1").select("gram"), "repeated-grams")
     runs = materialize(every_run.join(again, "gram"), "repeated-runs")
     discard(every_run)
+    discard(again)
     wholes = materialize(
         runs.groupBy("gram", "whole", F.expr("at - first").alias("lead"))
         .agg(F.count("*").alias("uses"), F.min(F.struct("key", "first")).alias("one")), "run-contents")
@@ -184,6 +187,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         .select("key", "text", F.filter("runs", lambda r: r["repeated"]).alias("runs"),
                 F.filter("runs", lambda r: r["compared"]).alias("ends")),
         "texts-with-repeats")
+    discard(runs)
+    discard(wholes)
     ends = materialize(
         texts.where(F.size("ends") > 0).mapInPandas(_cut_out(length), "key long, gram long, at int, first int, bytes binary"),
         "run-ends")
@@ -202,9 +207,11 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         .applyInPandas(_compared(length), "key long, first int, count int")
         .groupBy("key").agg(F.collect_set(F.struct("first", "count")).alias("more")))
     starts = F.transform("runs", lambda r: F.struct(r["first"].alias("first"), r["count"].alias("count")))
+    more = F.coalesce("more", F.array().cast("array<struct<first:int,count:int>>"))
+    # Only texts whose runs were compared further have to meet the results of that.
+    settled = texts.where(F.size("ends") == 0).select("key", "text", starts.alias("runs"))
+    compared = texts.where(F.size("ends") > 0).join(found, "key", "left").select("key", "text", F.concat(starts, more).alias("runs"))
     return (
-        texts.join(found, "key", "left")
-        .select("key", "text", F.concat(starts, F.coalesce("more", F.array().cast("array<struct<first:int,count:int>>"))).alias("runs"))
-        .where(F.size("runs") > 0)
+        settled.union(compared).where(F.size("runs") > 0)
         .mapInPandas(_without(length), "key long, n_removed long, n_spans long, kept binary")
         .withColumnRenamed("key", "text_key"))
