@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.age import with_coerced_age
+from rollbook.operators.ranking import DEFAULT_HOT_ROWS, hot_keys, salted_join
 
 CONTENT_COLUMNS = ["name", "age", "age_raw", "class_name"]
 
@@ -32,23 +33,24 @@ def validate_roster(roster: DataFrame, last_id: int) -> DataFrame:
     return typed.select("id", F.explode(broken).alias("rule"))
 
 
-def duplicate_students(roster: DataFrame) -> DataFrame:
+def duplicate_students(roster: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """``id, first_id, copies`` for rows equal to another in every field but the id.
 
     Groups are counted with a partially aggregated group-by (a huge group of
-    copies is collapsed map-side), then joined back on the null-safe content key.
-    The join's rows per key are the copies themselves, which the output has to
-    list anyway; AQE splits an oversized join partition.
+    copies is collapsed map-side), then joined back on a hash of the content and
+    the content itself. A student stored ``hot_rows`` times or more is spread over
+    several tasks.
     """
+    content = F.xxhash64(*CONTENT_COLUMNS).alias("_content")
+    keyed = roster.select("id", *CONTENT_COLUMNS, content)
     groups = (
         roster.groupBy(*CONTENT_COLUMNS)
         .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
+        .select(content, F.struct(*CONTENT_COLUMNS).alias("_group"), "first_id", "copies")
     )
-    cond = [roster[c].eqNullSafe(groups[c]) for c in CONTENT_COLUMNS]
-    return roster.join(groups, cond, "inner").select(
-        roster["id"], groups["first_id"], groups["copies"].cast("long").alias("copies")
-    )
+    joined = salted_join(keyed, groups, "_content", hot_keys(keyed, "_content", hot_rows), F.col("id"))
+    return joined.where(F.struct(*CONTENT_COLUMNS).eqNullSafe(F.col("_group"))).select("id", "first_id", "copies")
 
 
 def class_summary(roster: DataFrame) -> DataFrame:

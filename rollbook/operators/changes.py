@@ -20,7 +20,9 @@ into set operations:
 
 1. rank the admitted inserts by seq (global rank, see :mod:`ranking`);
 2. ``births``: roster ids and new ids with their inserting seq;
-3. ``deaths``: per id, the smallest delete seq after birth (an aggregate);
+3. ``deaths``: per id, the smallest delete seq after birth (an aggregate). Ids up to
+   ``last_id`` were born before every change, so only deletes of newer ids are
+   joined with the inserts;
 4. join every keyed change to its id's interval, which decides its outcome;
 5. the final roster is the old roster plus inserted rows, minus dead ids, with
    each id's last accepted update (``max_by`` over seq) replacing the whole row.
@@ -38,7 +40,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.age import with_coerced_age
 from rollbook.functions.fields import all_present, all_present_nonempty
-from rollbook.operators.ranking import DEFAULT_ROWS_PER_BUCKET, hot_keys, rank_by, salted_join
+from rollbook.operators.ranking import DEFAULT_HOT_ROWS, DEFAULT_ROWS_PER_BUCKET, hot_keys, rank_by, salted_join
 from rollbook.schema import CHANGE_COLUMNS, ROSTER_COLUMNS
 from rollbook.session import materialize
 
@@ -46,10 +48,6 @@ WRITE_OPS = ("insert", "update", "delete")
 KEYED_OPS = ("update", "delete")
 LONG_MIN = -(2**63)
 
-# A key holding at least this many changes is salted over SALTS join tasks.
-DEFAULT_HOT_ROWS = 1_000_000
-DEFAULT_SALTS = 16
-
 
 @dataclass(frozen=True)
 class ApplyOptions:
@@ -57,7 +55,6 @@ class ApplyOptions:
 
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
     hot_rows: int = DEFAULT_HOT_ROWS
-    salts: int = DEFAULT_SALTS
     checkpoint: bool = True
 
 
@@ -170,7 +167,7 @@ def resolve_changes(
 
     ``last_seq=None`` treats no change as stale. ``probe_ops`` (such as a page
     view) are keyed changes that only report whether their id is live
-    (``viewed``) and never alter a row.
+    (``viewed``) and never alter a row. ``last_id`` must be at least every id in ``roster``.
     """
     classified = classify_changes(changes, last_seq, probe_ops)
     if options.checkpoint:
@@ -188,23 +185,22 @@ def resolve_changes(
     skipped = valid.where((F.col("op") == "insert") & ~F.col("admitted"))
     keyed = classified.where(is_keyed)
 
-    births = roster.select("id", F.lit(None).cast("long").alias("born_seq")).unionByName(
-        inserted.select("id", F.col("seq").alias("born_seq"))
-    )
-    # No key can hold hot_rows changes when fewer keyed changes exist at all.
-    hot = hot_keys(keyed, "id", options.hot_rows) if sizes["keyed"] >= options.hot_rows else []
+    new_births = inserted.select("id", F.col("seq").alias("born_seq"))
+    births = roster.select("id", F.lit(None).cast("long").alias("born_seq")).unionByName(new_births)
+    hot = hot_keys(keyed, "id", options.hot_rows, sizes["keyed"])
     born_after = F.coalesce(F.col("born_seq"), F.lit(LONG_MIN))
 
     deletes = keyed.where(F.col("op") == "delete").select("id", "seq")
+    of_new_ids = salted_join(deletes.where(F.col("id") > last_id), new_births, "id", hot, F.col("seq"))
     deaths = (
-        salted_join(deletes, births, "id", hot, options.salts, F.col("seq"))
-        .where(F.col("seq") > born_after)
+        deletes.where(F.col("id") <= last_id)
+        .unionByName(of_new_ids.where(F.col("seq") > F.col("born_seq")).select("id", "seq"))
         .groupBy("id")
         .agg(F.min("seq").alias("died_seq"))
     )
     life = births.join(deaths, "id", "left").withColumn("_known", F.lit(True))
 
-    judged = salted_join(keyed, life, "id", hot, options.salts, F.col("seq"), how="left")
+    judged = salted_join(keyed, life, "id", hot, F.col("seq"), how="left")
     live = (
         F.col("_known").isNotNull()
         & (F.col("seq") > born_after)

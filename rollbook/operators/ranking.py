@@ -13,7 +13,7 @@ global sort would give them, whatever the file order or partitioning.
 Joins on a key that can be very hot (one student may hold a large share of all
 changes) salt that key: rows of hot keys are spread over several join tasks by
 a hash of a column of their own, and the matching rows of the other side are
-copied once per salt.
+copied once per salt. The number of salts follows from the key's number of rows.
 """
 
 from __future__ import annotations
@@ -24,10 +24,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.session import materialize
+
 # Rows one task numbers comfortably in one sorted run.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 # Upper bound on buckets, so the offsets table stays tiny and safe to broadcast.
 MAX_BUCKETS = 20_000
+# A key with this many rows is joined by several tasks.
+DEFAULT_HOT_ROWS = 1_000_000
+# Upper bound on hot keys, so their table is safe to broadcast.
+MAX_HOT_KEYS = 10_000
 
 
 def with_buckets(df: DataFrame, order_col: str, total: int,
@@ -134,49 +140,37 @@ def running_total(df: DataFrame, key: str, order_col: str, value_col: str, total
     )
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int, max_keys: int = 10_000) -> list:
-    """The keys holding at least ``hot_rows`` rows, at most ``max_keys`` of them (the hottest).
+def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS, rows: int | None = None) -> DataFrame | None:
+    """Keys with so many rows that one task should not hold them, and how many tasks each needs.
 
-    The list reaching the driver is bounded by ``max_keys``. The count is a
-    partially aggregated group-by: a hot key is collapsed to one row per map
-    task before the shuffle.
+    Returns ``key`` and ``_salts``, or None for a table of fewer than ``hot_rows`` rows.
+    A key is hot from ``hot_rows`` rows on, in very large tables from a
+    ``MAX_HOT_KEYS``-th of all rows on, so there are never more than ``MAX_HOT_KEYS``. ``rows`` is the size of ``df``
+    where the caller knows it.
     """
-    rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= max(1, hot_rows))
-        .orderBy(F.col("_n").desc())
-        .limit(max_keys)
-        .select(key)
-        .collect()
-    )
-    return [r[key] for r in rows]
+    rows = df.count() if rows is None else rows
+    if rows < hot_rows:
+        return None
+    per_task = max(1, hot_rows, rows // MAX_HOT_KEYS)
+    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return materialize(
+        counted.where(F.col("_n") >= per_task).select(key, F.ceil(F.col("_n") / per_task).alias("_salts")), "hot-keys")
 
 
 def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    hot: list,
-    salts: int,
-    salt_source: Column,
-    how: str = "inner",
+    big: DataFrame, small: DataFrame, key: str, hot: DataFrame | None, salt_source: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join ``big`` to ``small`` on ``key``, spreading hot keys of ``big`` over ``salts`` tasks.
+    """Join ``big`` to ``small`` on ``key``, spreading each of the ``hot_keys`` of ``big`` over its own number of tasks.
 
-    ``small`` must have at most one row per key among the hot keys (it is copied
-    ``salts`` times for them). ``salt_source`` is a deterministic column of
-    ``big``, so a retried task puts every row under the same salt again.
+    Rows of ``small`` with a hot key are copied once per task. Rows of ``big`` without
+    a key find nothing and are spread as well. ``salt_source`` is a deterministic
+    column of ``big``, so a retried task puts every row under the same salt again.
     """
-    if not hot or salts <= 1:
+    if hot is None:
         return big.join(small, key, how)
-    is_hot = F.col(key).isin(hot)
-    big_salted = big.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(salt_source), F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    )
-    small_salted = small.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
+    spread, salts = F.xxhash64(salt_source), F.coalesce(F.col("_salts"), F.lit(1))
+    big_salted = big.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt", F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, salts)))
+    small_salted = small.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return big_salted.drop("_salts").join(small_salted.drop("_salts"), [key, "_salt"], how).drop("_salt")

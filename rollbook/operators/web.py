@@ -31,7 +31,14 @@ from rollbook.operators.changes import (
     stored_rows,
 )
 from rollbook.operators.parallel import spread
-from rollbook.operators.ranking import DEFAULT_ROWS_PER_BUCKET, next_in_key, running_total
+from rollbook.operators.ranking import (
+    DEFAULT_HOT_ROWS,
+    DEFAULT_ROWS_PER_BUCKET,
+    hot_keys,
+    next_in_key,
+    running_total,
+    salted_join,
+)
 from rollbook.operators.search import MAX_BROADCAST_TERMS, MAX_LITERAL_TERMS, term_slices, listing, search_many
 from rollbook.schema import CHANGE_COLUMNS
 from rollbook.session import materialize
@@ -156,21 +163,25 @@ def remove_students(roster: DataFrame, parsed: DataFrame) -> DataFrame:
     return first.join(roster.select("id"), "id", "left_semi")
 
 
-def edit_form_views(roster: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Every view request answered from the stored roster, or not found."""
+def edit_form_views(roster: DataFrame, parsed: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Every view request answered from the stored roster, or not found.
+
+    Views of a student with ``hot_rows`` of them or more are spread over several tasks.
+    """
     views = parsed.where(F.col("action") == "view").select("req_id", "id")
     shown = listing(roster).withColumn("_found", F.lit(True))
-    return views.join(shown, "id", "left").select(
+    return salted_join(views, shown, "id", hot_keys(views, "id", hot_rows), F.col("req_id"), "left").select(
         "req_id", "id", F.coalesce(F.col("_found"), F.lit(False)).alias("found"),
         "name", "age_shown", "class_name",
     )
 
 
-def search_request_totals(roster: DataFrame, parsed: DataFrame) -> DataFrame:
+def search_request_totals(roster: DataFrame, parsed: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """``req_id, term, total`` for every list or search request against the stored roster.
 
     Each distinct term is counted once (terms broadcast in checked slices),
-    then the totals go back to the requests by a join on the term.
+    then the totals go back to the requests by a join on the term. Requests for
+    a term with ``hot_rows`` of them or more are spread over several tasks.
     """
     pages = parsed.where(F.col("action").isin("list", "search")).select("req_id", "term")
     terms = pages.where(F.col("term").isNotNull()).select("term").distinct()
@@ -178,7 +189,7 @@ def search_request_totals(roster: DataFrame, parsed: DataFrame) -> DataFrame:
     pairs = search_many(roster, keyed_terms)
     totals = pairs.groupBy(F.col("term_id").alias("term")).agg(F.count(F.lit(1)).alias("_n"))
     everyone = roster.select(F.count(F.lit(1))).scalar()
-    return pages.join(totals, "term", "left").select(
+    return salted_join(pages, totals, "term", hot_keys(pages, "term", hot_rows), F.col("req_id"), "left").select(
         "req_id", "term",
         F.when(F.col("term").isNull(), everyone).otherwise(F.coalesce(F.col("_n"), F.lit(0))).cast("long").alias("total"),
     )

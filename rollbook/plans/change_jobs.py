@@ -190,7 +190,10 @@ def student_lifecycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def changed_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids the feed added, removed or changed, for an incremental export."""
     roster, resolved = _resolve(spark, tables_dir, reread=True)
-    return C.changed_students(roster, C.fold_changes(roster, resolved.applied))
+    # Only students that an applied change names can differ.
+    named = resolved.applied.where(F.col("outcome").isin("inserted", "updated", "deleted")).select("id").distinct()
+    before = roster.join(named, "id", "left_semi")
+    return C.changed_students(before, C.fold_changes(before, resolved.applied))
 
 
 def roster_as_of_seq(spark: SparkSession, tables_dir: str, as_of_seq: int | None = None) -> DataFrame:

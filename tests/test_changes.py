@@ -69,7 +69,7 @@ def test_salted_joins_and_small_buckets_give_the_same_result(spark):
     feed = changes(spark, rows)
     plain = C.resolve_changes(students(spark), feed, LAST_ID, 0)
     tuned = C.resolve_changes(students(spark), feed, LAST_ID, 0,
-                              options=C.ApplyOptions(rows_per_bucket=17, hot_rows=20, salts=4))
+                              options=C.ApplyOptions(rows_per_bucket=17, hot_rows=20))
     assert sorted(plain.outcomes.collect()) == sorted(tuned.outcomes.collect())
     assert roster_rows(C.fold_changes(students(spark), plain.applied)) == \
         roster_rows(C.fold_changes(students(spark), tuned.applied))
@@ -108,7 +108,7 @@ def test_matches_row_by_row_model(spark, feed, last_seq, parts):
     want_rows, want_out, want_last_id, want_last_seq = apply_changes(roster, dicts, LAST_ID, last_seq)
     df = changes(spark, rows) if rows else changes(spark).limit(0)
     resolved = C.resolve_changes(students(spark), df.repartition(parts), LAST_ID, last_seq,
-                                 options=C.ApplyOptions(rows_per_bucket=5, hot_rows=3, salts=3))
+                                 options=C.ApplyOptions(rows_per_bucket=5, hot_rows=3))
     got_out = {r.seq: (r.op, r.id, r.outcome) for r in resolved.outcomes.collect()}
     assert got_out == want_out
     got_rows = {r.id: (r.name, r.age, r.age_raw, r.class_name)
