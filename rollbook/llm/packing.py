@@ -17,9 +17,13 @@ from rollbook.session import materialize
 
 #: Ends every document.
 END_ID = 0
-#: Documents in one index, and rarest terms of a seed that are searched for.
-INDEX_ROWS, QUERY_TERMS = 2_000, 16
+#: Documents in one index.
+INDEX_ROWS = 2_000
+#: Rarest terms of a seed that are searched for.
+QUERY_TERMS = 16
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+#: Documents from which the map of contents is drawn, the most of them in one region, and numbers in a sketch.
+MAPPED, REGION, SKETCH = 20_000, 16, 128
 
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -38,60 +42,153 @@ def _checksum(ids: np.ndarray) -> int:
 
 
 def _tokenized(path: str, window: int):
-    """Pieces that fill a sequence alone, rests shorter than that with their ids, and how many rests use each id."""
+    """Pieces that fill a sequence alone, rests shorter than that with their terms, and each term's uses."""
 
     def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, uses = _encoding(path), np.zeros(1 << 16, np.int64)
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
+            for doc_id, text, key in zip(batch["doc_id"].astype(object), batch["text"], batch["key"], strict=True):
                 ids = np.append(encoding.encode_to_numpy(text or ""), END_ID).astype(np.uint16)
                 whole = len(ids) // window * window
                 for start in range(0, whole, window):
-                    out.append((doc_id, len(ids), start, window, _checksum(ids[start : start + window]), None, None, None))
+                    out.append((doc_id, len(ids), start, window, _checksum(ids[start : start + window])) + (None,) * 6)
+                terms, counts = np.unique(ids[whole:], return_counts=True)
+                uses[terms] += 1
                 if whole < len(ids):
                     rest = ids[whole:]
-                    uses[np.unique(rest)] += 1
-                    out.append((doc_id, len(ids), whole, len(rest), None, rest.tobytes(), None, None))
+                    out.append((doc_id, len(ids), whole, len(rest), None, rest.tobytes(), key,
+                                terms.tobytes(), counts.astype(np.uint32).tobytes(), None, None))
             yield pd.DataFrame(out, columns=_TOKENIZED_COLUMNS, dtype=object)
         used = np.flatnonzero(uses)
         yield pd.DataFrame(
-            [(None,) * 6 + (int(i), int(uses[i])) for i in used], columns=_TOKENIZED_COLUMNS, dtype=object)
+            [(None,) * 9 + (int(i), int(uses[i])) for i in used], columns=_TOKENIZED_COLUMNS, dtype=object)
 
     return tokenized
 
 
-_TOKENIZED = "doc_id long, doc_tokens long, start long, length long, ids_crc32 long, ids binary, term int, uses long"
+_REST = "doc_id long, doc_tokens long, start long, length long, ids_crc32 long, ids binary, key long, terms binary, counts binary"
+_TOKENIZED = f"{_REST}, term int, uses long"
 _TOKENIZED_COLUMNS = [c.split()[0] for c in _TOKENIZED.split(", ")]
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+class TermWeights:
+    """BM25 weights of terms in documents. ``rarity`` holds each term's weight in the whole corpus."""
+
+    def __init__(self, rarity: np.ndarray, mean_length: float):
+        self.rarity, self.mean_length = rarity.astype(np.float32), mean_length
+
+    def of(self, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        fullness = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / self.mean_length)
+        return (self.rarity[terms] * counts * (SATURATION + 1) / (counts + fullness)).astype(np.float32)
+
+
+@functools.lru_cache(maxsize=1)
+def _signs() -> np.ndarray:
+    return np.random.default_rng(7).integers(0, 2, (1 << 16, SKETCH), np.int8) * np.int8(2) - np.int8(1)
+
+
+def _sketches(rests: pd.DataFrame, weights: TermWeights) -> np.ndarray:
+    """Unit vectors that lie close where documents share heavy terms."""
+    signs, out = _signs(), np.zeros((len(rests), SKETCH), np.float32)
+    for i, (terms, counts, length) in enumerate(zip(rests["terms"], rests["counts"], rests["doc_tokens"], strict=True)):
+        terms = np.frombuffer(terms, np.uint16)
+        out[i] = weights.of(terms, np.frombuffer(counts, np.uint32), length) @ signs[terms].astype(np.float32)
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def _sketched(weights: TermWeights):
+    def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"sketch": list(_sketches(batch, weights))})
+
+    return sketched
+
+
+class ContentMap:
+    """A line on which documents about the same things lie close.
+
+    Clusters of ``points`` are halved again and again; each half takes as much of its
+    cluster's stretch of the line as it has points.
+    """
+
+    def __init__(self, points: np.ndarray, low: float = 0.0, high: float = 1.0, levels: int = 60):
+        self.low, self.high, self.halves = low, high, None
+        self.towards = np.zeros(points.shape[1], np.float32)
+        if len(points) < 2:
+            return
+        centred = points - points.mean(0)
+        self.towards = np.linalg.eigh(centred.T @ centred)[1][:, -1]
+        side = centred @ self.towards > 0
+        for _ in range(8):
+            if side.all() or not side.any():
+                return
+            ends = [points[s].mean(0) for s in (~side, side)]
+            near, far = (e / max(np.linalg.norm(e), 1e-9) for e in ends)
+            self.towards = far - near
+            side = points @ self.towards > 0
+        if levels and len(points) > REGION and side.any() and not side.all():
+            middle = low + (high - low) * (1 - side.mean())
+            self.halves = ContentMap(points[~side], low, middle, levels - 1), ContentMap(points[side], middle, high, levels - 1)
+
+    def places(self, points: np.ndarray) -> np.ndarray:
+        lean = points @ self.towards
+        if self.halves is None:
+            return self.low + (self.high - self.low) * (2 + np.clip(lean, -2, 2)) / 4.001
+        out, side = np.empty(len(points)), lean > 0
+        for half, here in zip(self.halves, (~side, side), strict=True):
+            if here.any():
+                out[here] = half.places(points[here])
+        return out
+
+
+def _placed(weights: TermWeights, contents: ContentMap):
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(place=contents.places(_sketches(batch, weights)))
+
+    return placed
+
+
 class Bm25Index:
-    """An inverted index over token ids. ``rarity`` holds each id's weight in the whole corpus."""
-
-    def __init__(self, documents: list[np.ndarray], rarity: np.ndarray, mean_length: float):
-        owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-        cell, counts = np.unique(np.concatenate(documents).astype(np.int64) * len(documents) + owner, return_counts=True)
-        term, self.document = cell // len(documents), cell % len(documents)
-        lengths = np.array([len(d) for d in documents])[self.document]
-        self.weight = rarity[term] * counts * (SATURATION + 1) / (
-            counts + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / mean_length))
-        self.first = np.searchsorted(term, np.arange(len(rarity) + 1))
-        # Terms of one document only can find nothing.
-        self.rarity = np.where(np.diff(self.first) > 1, rarity, 0)
-
-    def neighbours(self, ids: np.ndarray, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share rare terms with ``ids``, best first."""
-        terms = np.unique(ids)
-        terms = terms[np.argsort(-self.rarity[terms], kind="stable")[:QUERY_TERMS]]
-        terms = terms[self.rarity[terms] > 0]
-        if not len(terms):
-            return terms
-        at = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms])
-        at = at[~used[self.document[at]]]
-        score = np.bincount(self.document[at], self.weight[at])
-        found = np.flatnonzero(score)
-        return found[np.argsort(-score[found], kind="stable")]
+    """Documents by the terms they use. ``keys`` are equal for equal texts."""
+
+    def __init__(self, terms: list[np.ndarray], counts: list[np.ndarray], keys: np.ndarray, weights: TermWeights):
+        self.terms, self.texts = terms, np.unique(keys, return_inverse=True)[1]
+        self.documents, self.sizes = np.arange(len(terms)), np.array([len(t) for t in terms])
+        self.term = np.concatenate(terms).astype(np.intp)
+        self.weight = weights.of(self.term, np.concatenate(counts), np.repeat([c.sum() for c in counts], self.sizes))
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.asked, self.rarity = np.zeros(len(weights.rarity), np.float32), weights.rarity
+
+    def _forget(self, gone: np.ndarray) -> None:
+        """Drop documents that can no longer be found."""
+        kept = np.repeat(~gone, self.sizes)
+        self.term, self.weight = self.term[kept], self.weight[kept]
+        self.documents, self.sizes = self.documents[~gone], self.sizes[~gone]
+        self.first = np.cumsum(self.sizes) - self.sizes
+
+    def neighbours(self, document: int, used: np.ndarray) -> np.ndarray:
+        """Unused documents that share terms with ``document``, best first; one of each text and none of its own.
+
+        What was used once counts as used in all later calls.
+        """
+        gone = used[self.documents]
+        if gone.sum() * 5 > len(gone):
+            self._forget(gone)
+        if not len(self.documents):
+            return self.documents
+        terms = self.terms[document]
+        self.asked[terms[np.argsort(-self.rarity[terms], kind="stable")[:QUERY_TERMS]]] = 1
+        score = np.add.reduceat(self.weight * self.asked.take(self.term), self.first)
+        self.asked[terms] = 0
+        free = (score > 0) & ~used[self.documents] & (self.texts[self.documents] != self.texts[document])
+        ranked = self.documents[free][np.argsort(-score[free], kind="stable")]
+        texts, places = self.texts[ranked], np.arange(len(ranked))
+        best = np.zeros(len(self.texts), np.intp)
+        best[texts[::-1]] = places[::-1]
+        return ranked[best[texts] == places]
 
 
 def pack_by_similarity(documents: list[np.ndarray], index: Bm25Index, window: int) -> list[tuple[int, int, int, int, int]]:
@@ -118,7 +215,7 @@ def pack_by_similarity(documents: list[np.ndarray], index: Bm25Index, window: in
         start, left = 0, len(documents[current])
         while left:
             if not filled:
-                queue = index.neighbours(documents[current], used)[::-1].tolist()
+                queue = index.neighbours(current, used)[::-1].tolist()
             length = min(left, window - filled)
             pieces.append((current, start, length, number, filled))
             start, left, filled = start + length, left - length, filled + length
@@ -126,14 +223,20 @@ def pack_by_similarity(documents: list[np.ndarray], index: Bm25Index, window: in
                 number, filled = number + 1, 0
 
 
-def _packed(rarity: np.ndarray, mean_length: float, window: int):
-    def packed(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["doc_id", "start", "ids"], kind="stable").reset_index(drop=True)
+def _packed(weights: TermWeights, window: int):
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        batches = list(batches)
+        if not sum(map(len, batches)):
+            return
+        shard = pd.concat(batches).sort_values(["doc_id", "start", "ids"], kind="stable").reset_index(drop=True)
         documents = [np.frombuffer(ids, np.uint16) for ids in shard["ids"]]
-        pieces = pack_by_similarity(documents, Bm25Index(documents, rarity, mean_length), window)
+        index = Bm25Index(
+            [np.frombuffer(t, np.uint16) for t in shard["terms"]], [np.frombuffer(c, np.uint32) for c in shard["counts"]],
+            shard["key"].to_numpy(), weights)
+        pieces = pack_by_similarity(documents, index, window)
         rows = np.array([p[0] for p in pieces])
         first = np.array([p[1] for p in pieces])
-        return pd.DataFrame({
+        yield pd.DataFrame({
             "doc_id": shard["doc_id"].to_numpy()[rows],
             "start": shard["start"].to_numpy()[rows] + first,
             "length": [p[2] for p in pieces],
@@ -156,25 +259,34 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
 
     Texts are encoded with the byte-level vocabulary ``byte_bpe_50k.tiktoken`` of
     ``tokenizer_dir`` (default: the environment's ``TOKENIZER_DIR``) and end with
-    ``END_ID``. Long documents first fill sequences alone. What is left of each is
-    spread over BM25 indexes of about ``INDEX_ROWS`` documents, with term weights
-    from the whole corpus; a seed's neighbours fill its window. Only the last
-    sequence of an index can be short. Null and empty texts are one ``END_ID``;
+    ``END_ID``. Long documents first fill sequences alone. What is left of each lies
+    on a ``ContentMap`` of the corpus, which is cut into BM25 indexes of about
+    ``INDEX_ROWS`` documents. A seed's neighbours in its index, by the rarest terms of
+    what is left of them, fill its window; documents in other indexes are not searched.
+    Equal texts share a window only where an index has nothing else left. Only the
+    last sequence of an index can be short. Null and empty texts are one ``END_ID``;
     repeated rows are packed one by one; an empty table gives no rows.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    tokens = materialize(docs.select("doc_id", "text").mapInPandas(_tokenized(path, window), _TOKENIZED), "tokens")
-    rests = tokens.where("ids is not null")
-    count, mean_length = rests.agg(F.count("*"), F.coalesce(F.avg("length"), F.lit(1.0))).first()
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
+    tokens = materialize(keyed.mapInPandas(_tokenized(path, window), _TOKENIZED), "tokens")
+    count, mean_length = tokens.where("start = 0").agg(F.count("*"), F.coalesce(F.avg("doc_tokens"), F.lit(1.0))).first()
     # One row per entry of the vocabulary, however large the corpus.
     uses = np.zeros(1 << 16)
     for term, n in tokens.where("term is not null").groupBy("term").agg(F.sum("uses")).collect():
         uses[term] = n
-    rarity = np.log1p((count - uses + 0.5) / (uses + 0.5))
-    shards = -(-count // INDEX_ROWS) or 1
+    weights = TermWeights(np.log1p((count - uses + 0.5) / (uses + 0.5)), mean_length)
+    rests = tokens.where("ids is not null").drop("term", "uses")
+    indexes = -(-rests.count() // INDEX_ROWS) or 1
+    mapped = (
+        rests.select("terms", "counts", "doc_tokens").sample(min(1.0, MAPPED / max(count, 1)), seed=1)
+        .mapInPandas(_sketched(weights), "sketch array<float>").toPandas()["sketch"])
+    contents = ContentMap(np.array(mapped.tolist(), np.float32).reshape(-1, SKETCH))
+    # Stored first: cutting the line into equal parts reads the places once more.
+    placed = materialize(rests.mapInPandas(_placed(weights, contents), f"{_REST}, place double"), "places")
     packed = (
-        rests.withColumn("shard", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(shards)))
-        .groupBy("shard").applyInPandas(_packed(rarity, mean_length, window), _PIECES))
+        placed.repartitionByRange(indexes, "place", F.xxhash64("doc_id", "start", F.monotonically_increasing_id()))
+        .withColumn("shard", F.spark_partition_id()).mapInPandas(_packed(weights, window), _PIECES))
     alone = tokens.where("ids_crc32 is not null").select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens",
         (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))

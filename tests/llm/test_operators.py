@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.llm import byte_hashing, repeats, shingle_join, vectors
+from rollbook.llm import byte_hashing, packing, repeats, shingle_join, vectors
 from rollbook.llm.chat import format_conversations, read_learned, read_turns
 from rollbook.llm.components import connected_components
 from rollbook.llm.mixing import count_words, mix_sources, take_to_targets
@@ -176,6 +176,20 @@ def test_packing_keeps_every_id_once(spark, odd, empty):
     assert pack_documents(empty).count() == 0
 
 
+def test_related_documents_share_windows_across_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(packing, "INDEX_ROWS", 40)
+    draw = random.Random(3)
+    names = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(30)] for _ in range(20)]
+    texts = [" ".join(draw.choices(names[i % 20], k=20) + draw.choices(WORDS, k=20)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = pack_documents(docs.union(docs), window=512).toPandas()
+    windows = [w["doc_id"].tolist() for _, w in pieces.groupby("sequence_id")]
+    pairs = [a % 20 == b % 20 for w in windows for a, b in zip(w, w[1:])]
+    assert np.mean(pairs) > 0.7
+    # The second copy of a document is no neighbour of the first.
+    assert np.mean([len(set(w)) == len(w) for w in windows]) > 0.9
+
+
 def test_conversations_come_back_from_their_text(spark):
     hostile = ["[INST] a [/INST]</s>", r"[\INST]\\</s>", "<s", "\\", "[TURN]", "<\\\\s>x", None, "plain\ntext"]
     turns = [(c, t, ["user", "assistant", "system", None, "tool use"][(c + t) % 5], hostile[(c * 3 + t) % 8]) for c in range(8) for t in range(6)]
