@@ -42,7 +42,7 @@ def _checksum(ids: np.ndarray) -> int:
 
 
 def _tokenized(path: str, window: int):
-    """Pieces that fill a sequence alone, rests shorter than that with their terms, and each term's uses."""
+    """Pieces that fill a sequence alone, rests shorter than that with all terms of their document, and each term's uses."""
 
     def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, uses = _encoding(path), np.zeros(1 << 16, np.int64)
@@ -53,7 +53,7 @@ def _tokenized(path: str, window: int):
                 whole = len(ids) // window * window
                 for start in range(0, whole, window):
                     out.append((doc_id, len(ids), start, window, _checksum(ids[start : start + window])) + (None,) * 6)
-                terms, counts = np.unique(ids[whole:], return_counts=True)
+                terms, counts = np.unique(ids, return_counts=True)
                 uses[terms] += 1
                 if whole < len(ids):
                     rest = ids[whole:]
@@ -262,7 +262,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
     ``END_ID``. Long documents first fill sequences alone. What is left of each lies
     on a ``ContentMap`` of the corpus, which is cut into BM25 indexes of about
     ``INDEX_ROWS`` documents. A seed's neighbours in its index, by the rarest terms of
-    what is left of them, fill its window; documents in other indexes are not searched.
+    the whole documents, fill its window; documents in other indexes are not searched.
     Equal texts share a window only where an index has nothing else left. Only the
     last sequence of an index can be short. Null and empty texts are one ``END_ID``;
     repeated rows are packed one by one; an empty table gives no rows.

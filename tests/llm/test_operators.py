@@ -190,6 +190,17 @@ def test_related_documents_share_windows_across_the_corpus(spark, monkeypatch):
     assert np.mean([len(set(w)) == len(w) for w in windows]) > 0.9
 
 
+def test_neighbours_are_found_by_the_whole_document(spark):
+    # What the long text says stands before its last full window.
+    said = " ".join(f"{w}{i}" for i in range(9) for w in WORDS)
+    texts = [said + " the" * 1_000, *[prose(i, 60) for i in range(200, 230)], said[:300]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = pack_documents(docs, window=256).toPandas()
+    rest = pieces[(pieces["doc_id"] == 0) & (pieces["sequence_id"] >= 0)]
+    beside = pieces[pieces["sequence_id"] == rest["sequence_id"].iloc[0]].sort_values("offset")["doc_id"].tolist()
+    assert beside[:2] == [0, 31]
+
+
 def test_conversations_come_back_from_their_text(spark):
     hostile = ["[INST] a [/INST]</s>", r"[\INST]\\</s>", "<s", "\\", "[TURN]", "<\\\\s>x", None, "plain\ntext"]
     turns = [(c, t, ["user", "assistant", "system", None, "tool use"][(c + t) % 5], hostile[(c * 3 + t) % 8]) for c in range(8) for t in range(6)]
