@@ -19,8 +19,6 @@ from rollbook.session import materialize
 END_ID = 0
 #: Documents in one index.
 INDEX_ROWS = 2_000
-#: Rarest terms of a seed that are searched for.
-QUERY_TERMS = 16
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 #: Documents from which the map of contents is drawn, the most of them in one region, and numbers in a sketch.
 MAPPED, REGION, SKETCH = 20_000, 16, 128
@@ -160,7 +158,7 @@ class Bm25Index:
         self.term = np.concatenate(terms).astype(np.intp)
         self.weight = weights.of(self.term, np.concatenate(counts), np.repeat([c.sum() for c in counts], self.sizes))
         self.first = np.cumsum(self.sizes) - self.sizes
-        self.asked, self.rarity = np.zeros(len(weights.rarity), np.float32), weights.rarity
+        self.asked = np.zeros(len(weights.rarity), np.float32)
 
     def _forget(self, gone: np.ndarray) -> None:
         """Drop documents that can no longer be found."""
@@ -179,10 +177,9 @@ class Bm25Index:
             self._forget(gone)
         if not len(self.documents):
             return self.documents
-        terms = self.terms[document]
-        self.asked[terms[np.argsort(-self.rarity[terms], kind="stable")[:QUERY_TERMS]]] = 1
+        self.asked[self.terms[document]] = 1
         score = np.add.reduceat(self.weight * self.asked.take(self.term), self.first)
-        self.asked[terms] = 0
+        self.asked[self.terms[document]] = 0
         free = (score > 0) & ~used[self.documents] & (self.texts[self.documents] != self.texts[document])
         ranked = self.documents[free][np.argsort(-score[free], kind="stable")]
         texts, places = self.texts[ranked], np.arange(len(ranked))
@@ -261,8 +258,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
     ``tokenizer_dir`` (default: the environment's ``TOKENIZER_DIR``) and end with
     ``END_ID``. Long documents first fill sequences alone. What is left of each lies
     on a ``ContentMap`` of the corpus, which is cut into BM25 indexes of about
-    ``INDEX_ROWS`` documents. A seed's neighbours in its index, by the rarest terms of
-    the whole documents, fill its window; documents in other indexes are not searched.
+    ``INDEX_ROWS`` documents. A seed's neighbours in its index, by all terms of the
+    whole documents, fill its window; documents in other indexes are not searched.
     Equal texts share a window only where an index has nothing else left. Only the
     last sequence of an index can be short. Null and empty texts are one ``END_ID``;
     repeated rows are packed one by one; an empty table gives no rows.

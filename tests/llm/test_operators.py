@@ -184,12 +184,21 @@ def test_related_documents_share_windows_across_the_corpus(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = pack_documents(docs.union(docs), window=512).toPandas()
     windows = [w["doc_id"].tolist() for _, w in pieces.groupby("sequence_id")]
-    pairs = [a % 20 == b % 20 for w in windows for a, b in zip(w, w[1:])]
+    pairs = [a != b and a % 20 == b % 20 for w in windows for a, b in zip(w, w[1:])]
     assert np.mean(pairs) > 0.7
     # The second copy of a document is no neighbour of the first.
     assert np.mean([len(set(w)) == len(w) for w in windows]) > 0.9
 
 
+def test_neighbours_are_found_by_all_terms():
+    rarity, one = np.ones(1 << 16), lambda *terms: np.array(terms, np.uint16)
+    # The first shares one rare term with the seed, the second its 20 others.
+    rarity[:17] = 1.1
+    terms = [one(*range(40)), one(0, 50), one(*range(17, 40))]
+    index = packing.Bm25Index(terms, [np.ones(len(t), np.uint32) for t in terms], np.arange(3), packing.TermWeights(rarity, 20))
+    assert index.neighbours(0, np.array([True, False, False])).tolist() == [2, 1]
+
+
 def test_neighbours_are_found_by_the_whole_document(spark):
     # What the long text says stands before its last full window.
     said = " ".join(f"{w}{i}" for i in range(9) for w in WORDS)
