@@ -238,6 +238,16 @@ def test_fingerprints_follow_the_text(spark, odd):
     assert [(p.class_a, p.class_b) for p in pairs] == [(0, 1)]
 
 
+def test_fingerprints_of_texts_without_common_words(spark):
+    draw = random.Random(4)
+    # Made-up words of no language, and rows of a table.
+    words = ["".join(draw.choices("bdfgkmprtvz", k=5)) for _ in range(200)]
+    rows = [f"{draw.randrange(10**6)};{draw.randrange(10**6)}" for _ in range(60)]
+    for text in (" ".join(words), "\n".join(rows), "the start " + " ".join(words)):
+        pair = spark.createDataFrame([(text, text[: len(text) * 9 // 10] + " changed")], "a string, b string")
+        assert pair.select(likeness(spot_signatures(F.col("a")), spot_signatures(F.col("b")))).first()[0] > 0.8
+
+
 def accuracy(docs, scores, flags, cut):
     got = {r.doc_id: r.score >= cut for r in docs.select("doc_id", scores.alias("score")).collect()}
     return np.mean([got[i] == bool(f) for i, f in flags.items()])
