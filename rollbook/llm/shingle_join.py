@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,12 +44,20 @@ def minhash_paths(shingles: np.ndarray, depth: int, trees: int = TREES) -> np.nd
     return path.view(np.int64)
 
 
+def text_shingles(text: str, words: int) -> np.ndarray:
+    """Hashes of a text's shingles; a text without words, unless it is empty, is one shingle."""
+    shingles = shingle_hashes(text, words)
+    if len(shingles) or not text:
+        return shingles
+    return np.frombuffer(hashlib.blake2b(text.encode(), digest_size=8).digest(), np.uint64)
+
+
 def _signed(words: int, depth: int):
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             paths = []
             for text in batch["text"]:
-                shingles = shingle_hashes(text, words)
+                shingles = text_shingles(text, words)
                 paths.append(minhash_paths(shingles, depth) if len(shingles) else None)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "key": batch["key"], "paths": paths})
 
@@ -77,7 +86,7 @@ def _linked(words: int, threshold: float):
     def linked(tile: pd.DataFrame) -> pd.DataFrame:
         row, column = int(tile["tile_row"].iloc[0]), int(tile["tile_column"].iloc[0])
         tile = tile.drop_duplicates("key")
-        sets = [shingle_hashes(t, words) for t in tile["text"]]
+        sets = [text_shingles(t, words) for t in tile["text"]]
         sizes = np.array([len(s) for s in sets])
         shared = shared_counts(sets)
         near = shared >= threshold * (sizes[:, None] + sizes - shared) - 1e-6
@@ -105,8 +114,8 @@ def join_similar_texts(docs: DataFrame, words: int = 5, threshold: float = 0.8)
     Equal texts count as one text with copies. Each text has a path in every tree of
     a MinHash LSH forest; texts that share the first ``path_length`` steps in some
     tree hang together, and all texts that do are compared exactly, in tiles. A text
-    of fewer words is one shingle. Texts without any word, null ones included, and
-    rows without ``doc_id`` link with nothing. Repeated rows are copies of each
+    of fewer words is one shingle, and so is one of other characters only. Empty and
+    null texts and rows without ``doc_id`` link with nothing. Repeated rows are copies of each
     other. An empty table gives no rows.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))

@@ -105,6 +105,12 @@ def test_text_links_equal_brute_force(spark, monkeypatch, odd, empty, block):
     assert join_similar_texts(odd).count() == odd.count() and join_similar_texts(empty).count() == 0
 
 
+def test_copies_without_words_are_linked(spark):
+    docs = spark.createDataFrame(list(enumerate(["-----", "-----", "*****", "", ""])), "doc_id long, text string")
+    got = join_similar_texts(docs).orderBy("doc_id").toPandas()
+    assert got["n_links"].tolist() == [1, 1, 0, 0, 0] and got["class_id"].tolist() == [0, 0, 2, 3, 4]
+
+
 @pytest.mark.parametrize("block", [1_024, 16])
 def test_vector_links_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK", block)
