@@ -1,4 +1,4 @@
-"""Near-duplicate texts: an exact Jaccard join over word shingles, found with a MinHash LSH forest."""
+"""Near-duplicate texts: an exact Jaccard join over word shingles, found with banded MinHash LSH."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from rollbook.llm.components import connected_components
 from rollbook.llm.tiles import cut_into_tiles, smallest_connected, tile_sides
 from rollbook.session import materialize
 
-#: Trees of the forest, and hash values that a tree's paths can have.
+#: Trees (bands), and hash values that a tree's paths can have.
 TREES, MAX_DEPTH = 32, 8
 #: The chance that a pair exactly at the threshold shares a path in some tree.
 RECALL = 0.999
@@ -112,7 +112,7 @@ def join_similar_texts(docs: DataFrame, words: int = 5, threshold: float = 0.8)
     copies included).
 
     Equal texts count as one text with copies. Each text has a path in every tree of
-    a MinHash LSH forest; texts that share the first ``path_length`` steps in some
+    banded MinHash LSH; texts that share the first ``path_length`` steps in some
     tree hang together, and all texts that do are compared exactly, in tiles. A text
     of fewer words is one shingle, and so is one of other characters only. Empty and
     null texts and rows without ``doc_id`` link with nothing. Repeated rows are copies of each
