@@ -182,8 +182,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                    (F.col("varied") & (F.struct("key", "first") == F.col("one"))).alias("compared"))
     by_text = judged.groupBy("key").agg(F.collect_set(run).alias("runs"))
     one_each = keyed.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    one_row = by_text.join(one_each, "key").withColumnsRenamed({"key": "_key", "doc_id": "_doc_id"})
     texts = materialize(
-        keyed.join(by_text.join(one_each, "key"), ["key", "doc_id"]).dropDuplicates(["key"])
+        keyed.join(one_row, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))).dropDuplicates(["key"])
         .select("key", "text", F.filter("runs", lambda r: r["repeated"]).alias("runs"),
                 F.filter("runs", lambda r: r["compared"]).alias("ends")),
         "texts-with-repeats")

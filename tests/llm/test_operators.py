@@ -163,6 +163,12 @@ def test_repeats_equal_brute_force(spark, monkeypatch, odd, empty, block):
     assert remove_repeats(odd).count() > 0 and remove_repeats(empty).count() == 0
 
 
+def test_repeats_are_cut_from_rows_without_an_id(spark):
+    shared = prose(80, 60)
+    docs = spark.createDataFrame([(None, shared + prose(81)), (1, prose(82) + shared)], "doc_id long, text string")
+    assert remove_repeats(docs).count() == 2
+
+
 def test_packing_keeps_every_id_once(spark, odd, empty):
     from tokenizers import Tokenizer
 
