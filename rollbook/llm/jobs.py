@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.byte_bpe import decode_tokens, encode_text, vocabulary_file
+from rollbook.llm.fill_in_middle import fill_in_middle, restore_text
 from rollbook.llm.mixing import take_to_targets
 from rollbook.llm.packing import pack_documents
 from rollbook.llm.quality import quality_score, train_quality_model
@@ -89,3 +91,21 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_toxicity_model(docs, read_labels(spark, tables_dir).where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's tokens and of the bytes decoded from them."""
+    path = vocabulary_file(tokenizer_dir)
+    encoded = read_documents(spark, tables_dir).select("doc_id", encode_text(F.col("text"), path).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decode_tokens(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def fill_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with digests of the output and of the text read back."""
+    moved = fill_in_middle(read_documents(spark, tables_dir))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
