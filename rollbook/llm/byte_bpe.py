@@ -1,11 +1,14 @@
-"""Encoding texts as byte-level BPE tokens and decoding tokens back to bytes."""
+"""Encoding texts as byte-level BPE tokens and decoding tokens back to bytes.
+
+Texts repeat their words, so a batch is first cut wherever a token surely begins, and
+the tokenizer sees each distinct piece once.
+"""
 
 from __future__ import annotations
 
 import functools
 import os
-import re
-from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Texts are encoded in portions of about this many characters, which bounds a task's memory.
-PORTION = 1 << 18
-#: A single blank between two word characters. A new token always begins here, so a text can be cut.
-_SAFE_CUT = re.compile(r"(?<=\w) (?=\w)")
+#: A batch is encoded in slices of about this many bytes, and distinct pieces in groups of this many.
+SLICE, GROUP = 1 << 24, 20_000
+_BLANK, _LETTER, _DIGIT, _SIGN = 1, 2, 3, 4
 
 
 def vocabulary_file(tokenizer_dir: str | None = None) -> str:
@@ -49,55 +51,85 @@ def _token_bytes(path: str) -> pa.LargeBinaryArray:
         [t.encode() if i in special else bytes(byte_of[c] for c in t) for i, t in enumerate(tokens)] + [b""], pa.large_binary())
 
 
-def portions(text: str) -> Iterator[tuple[int, str]]:
-    """Cut a long text where a new token begins anyway: (first character, portion)."""
-    start = 0
-    while len(text) - start > PORTION and (cut := _SAFE_CUT.search(text, start + PORTION)):
-        yield start, text[start : cut.start()]
-        start = cut.start()
-    yield start, text[start:]
-
-
-def _groups(texts: pa.Array) -> Iterator[list[tuple[int, int, str]]]:
-    """(row, first character, text) of all portions of ``texts``, in groups of bounded size."""
-    group, size = [], 0
-    for row, text in enumerate(texts):
-        for start, portion in portions(text.as_py() or ""):
-            group.append((row, start, portion))
-            size += len(portion)
-            if size >= PORTION:
-                yield group
-                group, size = [], 0
-    if group:
-        yield group
-
-
-def _encodings(texts: pa.Array, encode) -> Iterator[tuple[int, int, object]]:
-    """(row, first character, encoding) of every portion of ``texts``."""
-    for group in _groups(texts):
-        rows, starts, parts = zip(*group, strict=True)
-        yield from zip(rows, starts, encode(parts, add_special_tokens=False), strict=True)
-
-
-def _lists(rows: list[int], parts: list[np.ndarray], count: int) -> pa.ListArray:
-    """One list per row from ``parts``, which lie in the order of their ``rows``."""
-    sizes = np.bincount(rows, [len(p) for p in parts], count) if rows else np.zeros(count)
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate([*parts, np.empty(0, np.int32)]).astype(np.int32))
+@functools.cache
+def _kinds() -> tuple[np.ndarray, np.ndarray]:
+    """The kind of every ASCII byte, and between which kinds a token ends."""
+    kind, ends = np.zeros(256, np.uint8), np.zeros((5, 5), bool)
+    kind[0x21:0x7F] = _SIGN
+    kind[ord("0") : ord("9") + 1] = _DIGIT
+    kind[ord("A") : ord("Z") + 1] = kind[ord("a") : ord("z") + 1] = _LETTER
+    kind[[*range(9, 14), 32]] = _BLANK
+    # A sign may take letters with it, as in 's.
+    ends[_LETTER, [_BLANK, _DIGIT, _SIGN]] = ends[_DIGIT, [_BLANK, _LETTER, _SIGN]] = ends[_SIGN, _BLANK] = True
+    return kind, ends
+
+
+def _cuts(held: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Places between two bytes where a token surely ends, and where texts begin and end."""
+    kind, ends = _kinds()
+    kinds, cut = kind[held], np.zeros(len(held) + 1, bool)
+    cut[1:-1] = ends[kinds[:-1], kinds[1:]]
+    # Characters from U+00C0 to U+07FF have two bytes and are not blank.
+    cut[2:-1] |= (held[1:-1] >= 0x80) & (held[:-2] >= 0xC3) & (held[:-2] < 0xE0) & (kinds[2:] == _BLANK)
+    cut[texts] = True
+    return np.flatnonzero(cut)
+
+
+def _flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
+    """The lists' lengths and all their numbers."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return sizes, np.fromiter(chain.from_iterable(lists), np.int32, sizes.sum())
+
+
+def _lists(sizes: np.ndarray, numbers: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), numbers)
+
+
+def encode_batch(texts: pa.Array, tokenizer, places: bool = False) -> pa.ListArray:
+    """Each text's ids or, with ``places``, the first character of each of its tokens."""
+    texts = texts.cast(pa.binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    begins = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    held = np.frombuffer(data, np.uint8)[: begins[-1]] if data else np.empty(0, np.uint8)
+    cuts = begins[0] + _cuts(held[begins[0] :], begins - begins[0])
+    if len(cuts) < 2:
+        return _lists(np.zeros(len(texts)), np.empty(0, np.int32))
+    pieces = pa.BinaryArray.from_buffers(
+        pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), data]).dictionary_encode()
+    distinct, tokens = pieces.dictionary.cast(pa.string()), []
+    for start in range(0, len(distinct), GROUP):
+        group = distinct[start : start + GROUP].to_pylist()
+        if places:
+            encodings = tokenizer.encode_batch(group, add_special_tokens=False)
+            tokens += [[first for first, _ in e.offsets] for e in encodings]
+        else:
+            tokens += [e.ids for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+    sizes, numbers = _flat(tokens)
+    used = pieces.indices.to_numpy()
+    numbers = _lists(sizes, numbers).take(pieces.indices).flatten()
+    before = np.concatenate([[0], np.cumsum(sizes[used])])
+    sizes_of_texts = np.diff(before[np.searchsorted(cuts, begins)])
+    if places:
+        characters = np.concatenate([[0], np.cumsum((held & 0xC0) != 0x80)])
+        in_text = np.repeat(characters[cuts[:-1]], sizes[used]) - np.repeat(characters[begins[:-1]], sizes_of_texts)
+        numbers = (numbers.to_numpy() + in_text).astype(np.int32)
+    return _lists(sizes_of_texts, numbers)
+
+
+def _encoder(path: str, places: bool):
+    def encoded(texts: pa.Array) -> pa.Array:
+        sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = (np.flatnonzero(np.diff(sizes // SLICE)) + 1).tolist()
+        return pa.concat_arrays([
+            encode_batch(texts[start:stop], load_tokenizer(path), places)
+            for start, stop in zip([0, *cuts], [*cuts, len(texts)], strict=True)])
+
+    return F.arrow_udf(encoded, "array<int>")
 
 
 def encode_text(text: Column, path: str) -> Column:
     """The ids of a text's tokens, as ``array<int>``. Null and empty texts have none."""
-
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        tokenizer, rows, parts = load_tokenizer(path), [], []
-        for row, _, encoding in _encodings(texts, tokenizer.encode_batch_fast):
-            rows.append(row)
-            parts.append(np.array(encoding.ids, np.int32))
-        return _lists(rows, parts, len(texts))
-
-    return ids(text)
+    return _encoder(path, places=False)(text)
 
 
 def token_places(text: Column, path: str) -> Column:
@@ -105,16 +137,7 @@ def token_places(text: Column, path: str) -> Column:
 
     Tokens that share a character, because its bytes are split between them, name the same one.
     """
-
-    @F.arrow_udf("array<int>")
-    def places(texts: pa.Array) -> pa.Array:
-        tokenizer, rows, parts = load_tokenizer(path), [], []
-        for row, start, encoding in _encodings(texts, tokenizer.encode_batch):
-            rows.append(row)
-            parts.append(np.array([first for first, _ in encoding.offsets], np.int32) + start)
-        return _lists(rows, parts, len(texts))
-
-    return places(text)
+    return _encoder(path, places=True)(text)
 
 
 def decode_tokens(ids: Column, path: str) -> Column:

@@ -54,15 +54,15 @@ def test_tokens_equal_those_of_another_library_and_decode_to_the_text(spark, tab
     assert jobs.encode_documents(spark, f"{tables}/empty").count() == 0
 
 
-def test_portions_do_not_change_tokens(monkeypatch):
+def test_cutting_texts_does_not_change_tokens():
     tokenizer = byte_bpe.load_tokenizer(byte_bpe.vocabulary_file())
     draw = random.Random(1)
-    text = "".join(draw.choice(["a", "B", "7", "_", "'s", " ", "  ", "\n", ".", "é", "字"]) for _ in range(20_000))
-    whole = tokenizer.encode(text, add_special_tokens=False).ids
-    monkeypatch.setattr(byte_bpe, "PORTION", 50)
-    parts = list(byte_bpe.portions(text))
-    assert len(parts) > 100 and "".join(p for _, p in parts) == text
-    assert [i for _, p in parts for i in tokenizer.encode(p, add_special_tokens=False).ids] == whole
+    signs = ["a", "Bc", "7", "_", "'s", "'", " ", "  ", "\n", "\t", ".", "é", "字", "\xa0", "\u3000", "\x1c", "\x85", "ß", "😀", "<|endoftext|>"]
+    texts = ["".join(draw.choice(signs) for _ in range(draw.randrange(60))) for _ in range(5_000)] + [None]
+    whole = tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    table = pa.array([*texts, "before"])[:-1]
+    assert byte_bpe.encode_batch(table, tokenizer).to_pylist() == [e.ids for e in whole]
+    assert byte_bpe.encode_batch(table[7:], tokenizer, places=True).to_pylist() == [[a for a, _ in e.offsets] for e in whole[7:]]
 
 
 def test_split_characters(spark):
