@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space trimmed from both ends: space, tab, LF, CR, form feed, vertical tab.
-_EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+\z"
-# A dollar sign would also match before a final line separator, so the end is \z.
-# Sign, digits with optional point and fraction (or point and digits), exponent.
-_NUMERIC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_EDGE_SPACE = " \t\n\r\f\x0b"
+# Sign, digits with optional point and fraction (or point and digits), exponent. Runs of
+# digits are possessive (++, *+): a text that does not match is given up at once instead of
+# being tried again with fewer digits, so a text of any length costs linear time.
+_NUMERIC = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def with_coerced_age(
@@ -42,7 +43,7 @@ def with_coerced_age(
     """
     keep = [F.col(c) for c in df.columns if c not in (age_col, raw_col) or c == text_col]
     text = F.col(text_col)
-    t = F.regexp_replace(text, _EDGE_SPACE, "")
+    t = F.btrim(text, F.lit(_EDGE_SPACE))
     # Stage 1: the trimmed text split into sign, integer digits, fraction and exponent.
     parts = df.select(
         *keep,
@@ -50,18 +51,18 @@ def with_coerced_age(
         (F.substring(t, 1, 1) == F.lit("-")).alias("_neg"),
         F.regexp_extract(t, r"^[+-]?([0-9]*)", 1).alias("_int"),
         F.regexp_extract(t, r"^[+-]?[0-9]*\.?([0-9]*)", 1).alias("_frac"),
-        F.regexp_extract(t, r"[eE]([+-]?[0-9]+)\z", 1).alias("_exp"),
+        F.regexp_extract(t, r"[eE]([+-]?[0-9]++)\z", 1).alias("_exp"),
     )
     # Stage 2: significant digits and the exponent as a number. Exponents beyond
     # nine digits overflow any BIGINT or leave a fraction.
     exp_small = F.length(F.regexp_replace("_exp", r"^[+-]?0*", "")) <= 9
     numbers = parts.select(
         *keep, "_ok", "_neg", "_frac",
-        F.regexp_replace(F.concat("_int", "_frac"), r"^0+", "").alias("_digits"),
+        F.ltrim(F.concat("_int", "_frac"), F.lit("0")).alias("_digits"),
         F.when(F.col("_exp") == "", F.lit(0)).when(exp_small, F.col("_exp").try_cast("int")).alias("_e"),
     )
     # Stage 3: trailing zeros move into the exponent.
-    core = F.regexp_replace("_digits", r"0+$", "")
+    core = F.rtrim("_digits", F.lit("0"))
     shifted = numbers.select(
         *keep, "_ok", "_neg", "_digits", "_e", core.alias("_core"),
         (F.col("_e").cast("long") - F.length("_frac") + (F.length("_digits") - F.length(core))).alias("_shift"),

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,12 +20,27 @@ def test_coerce_age_cases(spark):
 
 def test_coerce_age_agrees_with_exact_model(spark):
     texts = ["0.1e1", "-0.0", "00000000000000000000000000012", "1e999999999999", "0e99999999999", "1.", ".5e1",
-             "+.5e1", "5e-0", "1E+18", "9.223372036854775807e18", "-1e18", "12e", "e5", "1e+", "++1", "1_000"]
+             "+.5e1", "5e-0", "1E+18", "9.223372036854775807e18", "-1e18", "12e", "e5", "1e+", "++1", "1_000",
+             "1" * 3_000, "1" + "0" * 17, "1" + "0" * 3_000 + "1", "0" * 3_000 + "12", " " * 3_000 + "1\t\x0b", "\u00a01", "1\n",
+             "1." + "0" * 3_000, "1" + "0" * 30 + "e-30"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     for r in with_coerced_age(df, "t", "age", "raw").collect():
         assert (r.age, r.raw) == coerce_age(r.t), r.t
 
 
+def test_long_age_texts_take_linear_time(spark):
+    # Made-up texts of a million characters, each of which makes a pattern that tries again crawl.
+    n = 1_000_000
+    texts = ["1" * n + "x", "1" + "0" * n + "1", "0" * n + "7", "7." + "0" * n, " " * n + "8" + " " * n, "1" + " " * n + "1",
+             "1." + "1" * n + "e", "1e" + "0" * n + "1", "1e" + "1" * n, "." * n, "e1" * (n // 2), "-" * n, "9" * n]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    started = time.monotonic()
+    typed = {r.i: (r.age, r.raw) for r in with_coerced_age(df, "t", "age", "raw").select("i", "age", F.length("raw").alias("raw")).collect()}
+    assert time.monotonic() - started < 30
+    whole = {2: 7, 3: 7, 4: 8, 7: 10}
+    assert typed == {i: (whole[i], None) if i in whole else (None, len(t)) for i, t in enumerate(texts)}
+
+
 def test_age_shown(spark):
     df = spark.createDataFrame([(-3, None), (0, None), (None, "doze"), (None, None)], "age long, age_raw string")
     assert [r[0] for r in df.select(age_shown()).collect()] == ["-3", "0", "doze", None]
