@@ -243,9 +243,9 @@ def page_totals(roster: DataFrame, parsed: DataFrame, resolved: ResolvedChanges,
         F.struct(F.col("start").alias("at"), F.lit(1).alias("delta")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("delta")))
     events = (
         matched.select("term_key", F.explode(steps).alias("s")).where(F.col("s.at").isNotNull())
-        .groupBy("term_key", F.col("s.at").alias("at")).agg(F.sum("s.delta").cast("int").alias("delta"))
+        .groupBy("term_key", F.col("s.at").alias("at")).agg(F.sum("s.delta").alias("delta"))
         .select("term_key", "at", "delta", no_req)
-        .unionByName(pages.select("term_key", F.col("req_id").alias("at"), F.lit(0).alias("delta"), "req_id"))
+        .unionByName(pages.select("term_key", F.col("req_id").alias("at"), F.lit(0).cast("long").alias("delta"), "req_id"))
     )
     summed = running_total(materialize(events, "page_events"), "term_key", "at", "delta", "total", rows_per_bucket)
     return summed.where(F.col("req_id").isNotNull()).join(pages.select("req_id", "term"), "req_id").select(

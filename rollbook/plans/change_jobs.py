@@ -9,7 +9,7 @@ from rollbook.functions.age import with_coerced_age
 from rollbook.operators import changes as C
 from rollbook.operators.ranking import next_in_key, rank_by
 from rollbook.schema import OUTCOME_NAMES, ROSTER_COLUMNS
-from rollbook.session import materialize, new_job_dir
+from rollbook.session import copies_discarded, materialize, new_job_dir
 from rollbook.sources.store import RosterStore, RosterVersion
 from rollbook.sources.tables import counter_values, read_change_log, read_counter, read_roster
 
@@ -47,13 +47,14 @@ def apply_to_store(
     written, then the counter, which commits the version. Returns the version
     and its outcome table.
     """
-    resolved = C.resolve_changes(roster, changes, last_id, last_seq, probe_ops=probe_ops, options=options)
-    pending = store.begin()
-    pending.write("quarantine", resolved.quarantine)
-    applied = pending.write("outcomes", resolved.applied)
-    rows = C.fold_changes(roster, applied)
-    counter = C.next_counter(resolved.classified, last_id, last_seq)
-    return pending.commit(rows, counter, batch_id), applied
+    with copies_discarded():
+        resolved = C.resolve_changes(roster, changes, last_id, last_seq, probe_ops=probe_ops, options=options)
+        pending = store.begin()
+        pending.write("quarantine", resolved.quarantine)
+        applied = pending.write("outcomes", resolved.applied)
+        rows = C.fold_changes(roster, applied)
+        counter = C.next_counter(resolved.classified, last_id, last_seq)
+        return pending.commit(rows, counter, batch_id), applied
 
 
 def dedupe_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,18 +212,20 @@ def roster_as_of_seq(spark: SparkSession, tables_dir: str, as_of_seq: int | None
 
 
 def run_boundaries(changes: DataFrame, last_seq: int, rows_per_run: int | None) -> list[int]:
-    """Highest seq of each run of ``rows_per_run`` distinct valid changes above ``last_seq``.
+    """Highest seq of each run but the last, in runs of ``rows_per_run`` distinct valid changes above ``last_seq``.
 
     Without a size, the changes are cut into ``DEFAULT_RUNS`` equal runs.
 
     A bounded list (one value per run) reaches the driver; the runs themselves
     are read later by seq range, which the Parquet scan prunes by statistics.
     """
-    valid = materialize(C.classify_changes(changes, last_seq).where(F.col("reason").isNull()).select("seq"), "runs")
-    rows_per_run = rows_per_run or max(1, -(-valid.count() // DEFAULT_RUNS))
-    ranked = rank_by(valid, "seq", "_r")
-    ends = ranked.where((F.col("_r") % rows_per_run) == 0).select("seq")
-    return sorted(r["seq"] for r in ends.collect())
+    with copies_discarded():
+        valid = materialize(C.classify_changes(changes, last_seq).where(F.col("reason").isNull()).select("seq"), "runs")
+        total = valid.count()
+        rows_per_run = rows_per_run or max(1, -(-total // DEFAULT_RUNS))
+        # The last run takes all that is left, so no cut is needed where it ends.
+        ends = rank_by(valid, "seq", "_r").where((F.col("_r") % rows_per_run == 0) & (F.col("_r") < total))
+        return sorted(r["seq"] for r in ends.select("seq").collect())
 
 
 def apply_in_runs(

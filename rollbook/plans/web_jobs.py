@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators import changes as C
 from rollbook.operators import web as W
 from rollbook.schema import ROSTER_COLUMNS
-from rollbook.session import new_job_dir
+from rollbook.session import copies_discarded, new_job_dir
 from rollbook.sources.store import RosterStore
 from rollbook.sources.tables import counter_values, read_counter, read_roster, read_web_requests
 
@@ -45,16 +47,18 @@ def replay_web_requests(spark: SparkSession, tables_dir: str, store_root: str |
     roster = read_roster(spark, tables_dir)
     last_id, last_seq = counter_values(read_counter(spark, tables_dir))
     parsed = _parsed(spark, tables_dir)
-    resolved = W.replay_requests(roster, parsed, last_id)
     store = RosterStore(spark, store_root or new_job_dir(spark, "replay_web_requests"))
-    pending = store.begin()
-    pending.write("request_outcomes", W.request_outcomes(parsed, resolved))
-    applied = pending.write("outcomes", resolved.applied)
-    rows = C.fold_changes(roster, applied)
-    # last_seq belongs to the change feed's order, which a log replay does not advance.
-    counter = C.next_counter(resolved.classified, last_id, None).select(
-        "last_id", F.lit(last_seq).cast("long").alias("last_seq"))
-    return store.read_rows(pending.commit(rows, counter))
+    with copies_discarded():
+        resolved = W.replay_requests(roster, parsed, last_id)
+        pending = store.begin()
+        # Every later table reads the outcomes as written, so the log is resolved once.
+        resolved = replace(resolved, applied=pending.write("outcomes", resolved.applied))
+        pending.write("request_outcomes", W.request_outcomes(parsed, resolved))
+        rows = C.fold_changes(roster, resolved.applied)
+        # last_seq belongs to the change feed's order, which a log replay does not advance.
+        counter = C.next_counter(resolved.classified, last_id, None).select(
+            "last_id", F.lit(last_seq).cast("long").alias("last_seq"))
+        return store.read_rows(pending.commit(rows, counter))
 
 
 def register_students(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +22,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Copies written inside the current ``copies_discarded`` block.
+_copies: contextvars.ContextVar[list[DataFrame] | None] = contextvars.ContextVar("copies", default=None)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """A SparkSession with the register's recommended settings."""
     builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false")
@@ -62,6 +69,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     stored.materialized_at = path
+    if _copies.get() is not None:
+        _copies.get().append(stored)
     return stored
 
 
@@ -70,3 +79,19 @@ def discard(stored: DataFrame) -> None:
     spark = stored.sparkSession
     path = spark._jvm.org.apache.hadoop.fs.Path(stored.materialized_at)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextlib.contextmanager
+def copies_discarded() -> Iterator[None]:
+    """Delete all copies that ``materialize`` writes inside this block when it ends.
+
+    For jobs that save their result themselves, so that nothing reads the copies later.
+    """
+    copies: list[DataFrame] = []
+    outer = _copies.set(copies)
+    try:
+        yield
+    finally:
+        _copies.reset(outer)
+        for copy in copies:
+            discard(copy)

@@ -4,13 +4,15 @@ Order inside a micro-batch comes from seq (or req_id). A row at or below the
 highest one applied by an earlier batch is late: it is classified ``stale``,
 not applied, and lands in the version's ``quarantine`` side table. Each version
 also carries the batch's outcomes, running outcome counts and (optionally) the
-current match count of every search term.
+current match count of every search term. A row that is delivered again by a later
+batch keeps its one outcome and is not counted again (see :mod:`deliveries`).
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +21,18 @@ from rollbook import schema as S
 from rollbook.operators import changes as C
 from rollbook.operators import web as W
 from rollbook.operators.search import count_matches
-from rollbook.session import materialize
+from rollbook.session import copies_discarded, materialize
 from rollbook.sources.store import RosterStore, RosterVersion
+from rollbook.streaming.deliveries import DeliveryLog
+
+
+def _first_delivered(rows: DataFrame, order_col: str, repeated: DataFrame | None) -> DataFrame:
+    """``rows`` without those that an earlier batch has handled."""
+    return rows if repeated is None else rows.join(repeated.withColumnRenamed("key", order_col), order_col, "left_anti")
 
 
 def _running_counts(store: RosterStore, version: RosterVersion, outcomes: DataFrame) -> DataFrame:
-    # A copy of a change that an earlier batch has seen is late, but no other change.
-    seen = store.read_table("outcomes", outcomes.schema).select("seq")
-    repeated = outcomes.where(F.col("outcome") == "stale").select("seq").join(seen, "seq", "left_semi")
-    batch = C.outcome_counts(outcomes.join(repeated, "seq", "left_anti"), S.OUTCOME_NAMES)
+    batch = C.outcome_counts(outcomes, S.OUTCOME_NAMES)
     previous_path = version.table_path("outcome_counts")
     if not store._exists(previous_path):
         return batch
@@ -39,16 +44,12 @@ def _running_counts(store: RosterStore, version: RosterVersion, outcomes: DataFr
     )
 
 
-def _page_totals(store: RosterStore, version: RosterVersion, batch: DataFrame, rows: DataFrame) -> DataFrame:
-    """``term, requests, total`` per page asked for so far, with the students it shows among ``rows``."""
-    pages = W.parse_web_requests(batch).where(F.col("action").isin("list", "search")).select(
-        "req_id", "term").dropDuplicates(["req_id"])
-    if version.position is not None:
-        # Only a late request can be a copy of one that an earlier batch has counted.
-        late = F.col("req_id") <= version.position
-        seen = store.read_table("request_outcomes", "req_id long")
-        pages = pages.where(~late).unionByName(pages.where(late).join(seen, "req_id", "left_anti"))
-    counts = pages.groupBy("term").agg(F.count(F.lit(1)).alias("requests"))
+def _page_totals(store: RosterStore, version: RosterVersion, requests: DataFrame, rows: DataFrame) -> DataFrame:
+    """``term, requests, total`` per page asked for so far, with the students it shows among ``rows``.
+
+    ``requests`` are the parsed requests of the batch that no earlier batch has counted.
+    """
+    counts = requests.where(F.col("action").isin("list", "search")).groupBy("term").agg(F.count(F.lit(1)).alias("requests"))
     previous = version.table_path("page_totals")
     if store._exists(previous):
         earlier = store.spark.read.schema(S.PAGE_TOTALS).parquet(previous).select("term", "requests")
@@ -64,30 +65,34 @@ def make_batch_handler(
     order_col: str,
     terms: DataFrame | None = None,
     advance_seq: bool = True,
-    side_tables: Callable[[DataFrame, C.ResolvedChanges, RosterVersion, DataFrame], dict[str, DataFrame]] | None = None,
+    side_tables: Callable[..., dict[str, DataFrame]] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function applying each micro-batch to ``store``.
 
-    ``side_tables`` may add tables of the batch to the saved version; it also gets the
-    rows after the batch, as written.
+    ``side_tables(batch, resolved, version, rows, repeated)`` may add tables of the batch
+    to the saved version. It gets the outcomes and the rows after the batch as they were
+    written, and the order keys (``key``) that earlier batches have handled, or None.
     """
+    deliveries = DeliveryLog(store.spark, f"{store.root}/deliveries")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        version = store.latest()
-        if version.batch_id is not None and version.batch_id >= batch_id:
-            return  # a replayed batch, already saved
+    def apply(batch: DataFrame, batch_id: int, version: RosterVersion) -> None:
+        keys = batch.select(F.col(order_col).alias("key"))
+        applied_up_to = version.last_seq if advance_seq else version.position
+        repeated = None if applied_up_to is None else deliveries.repeated(keys.where(F.col("key") <= applied_up_to), batch_id)
         roster = store.read_rows(version)
         resolved = resolve(roster, batch, version)
         pending = store.begin()
         pending.write("quarantine", resolved.quarantine)
-        applied = pending.write("outcomes", resolved.applied)
+        applied = pending.write("outcomes", _first_delivered(resolved.applied, "seq", repeated))
+        resolved = replace(resolved, applied=applied)
         pending.write("outcome_counts", _running_counts(store, version, applied))
         rows = pending.write_rows(C.fold_changes(roster, applied))
-        for name, frame in (side_tables(batch, resolved, version, rows) if side_tables else {}).items():
+        for name, frame in (side_tables(batch, resolved, version, rows, repeated) if side_tables else {}).items():
             pending.write(name, frame)
         if terms is not None:
             pending.write("search_counts", count_matches(rows, terms))
-        highest = batch.agg(F.max(order_col)).collect()[0][0]
+        deliveries.note(_first_delivered(keys.distinct(), "key", repeated), batch_id)
+        highest = keys.agg(F.max("key")).collect()[0][0]
         position = version.position if highest is None else max(highest, version.position or highest)
         if advance_seq:
             counter = C.next_counter(resolved.classified, version.last_id, version.last_seq)
@@ -96,6 +101,13 @@ def make_batch_handler(
                 "last_id", F.lit(version.last_seq).cast("long").alias("last_seq"))
         pending.commit(None, counter, batch_id, position)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        version = store.latest()
+        if version.batch_id is not None and version.batch_id >= batch_id:
+            return  # a replayed batch, already saved
+        with copies_discarded():
+            apply(batch, batch_id, version)
+
     return handle
 
 
@@ -153,11 +165,12 @@ def web_log_handler(store: RosterStore, options: C.ApplyOptions = C.ApplyOptions
         return W.replay_requests(roster, parsed, version.last_id, version.position, options=options)
 
     def per_request(batch: DataFrame, resolved: C.ResolvedChanges, version: RosterVersion,
-                    rows: DataFrame) -> dict[str, DataFrame]:
-        """One outcome per request of the batch, and all late requests, reads included, as they came."""
-        outcomes = W.request_outcomes(W.parse_web_requests(batch), resolved)
+                    rows: DataFrame, repeated: DataFrame | None) -> dict[str, DataFrame]:
+        """One outcome per request, and all late requests, reads and copies included, as they came."""
+        requests = _first_delivered(W.parse_web_requests(batch).distinct(), "req_id", repeated)
+        outcomes = W.request_outcomes(requests, resolved)
         late = F.col("req_id") <= F.lit(version.position) if version.position is not None else F.lit(False)
-        pages = {"page_totals": _page_totals(store, version, batch, rows)} if page_totals else {}
+        pages = {"page_totals": _page_totals(store, version, requests, rows)} if page_totals else {}
         return pages | {
             "request_outcomes": outcomes.withColumn("outcome", F.when(late, F.lit("stale")).otherwise(F.col("outcome"))),
             "late_requests": batch.where(late),

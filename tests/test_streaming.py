@@ -65,6 +65,98 @@ def test_replayed_batch_and_late_rows(spark, scratch):
     assert {r.outcome for r in outcomes.collect()} == {"stale"}
 
 
+def test_copies_delivered_by_later_batches(spark, scratch):
+    store = RosterStore(spark, f"{scratch}/store")
+    seed_store(store, students(spark), (LAST_ID, 0))
+    handler = change_feed_handler(store)
+    side = lambda name: spark.read.parquet(store.latest().table_path(name)).collect()
+    handler(changes(spark, CHANGES[4:10]), 0)
+    # Copies of handled changes, two changes that come late for the first time, and new ones.
+    handler(changes(spark, CHANGES[6:9] + CHANGES[:2] + CHANGES[10:14]), 1)
+    assert sorted(r.seq for r in side("outcomes")) == [1, 2, 11, 12, 13, 14]
+    assert sorted((r.seq, r.reason) for r in side("quarantine")) == [(s, "stale") for s in (1, 2, 7, 8, 9)]
+    # All of them again, together with the rest.
+    handler(changes(spark, CHANGES), 2)
+    assert sorted(r.seq for r in side("outcomes")) == [3, 4, 15, 16, 17, 18]
+    schema = C.resolve_changes(students(spark), changes(spark), LAST_ID, 0).applied.schema
+    every = store.read_table("outcomes", schema).collect()
+    assert sorted(r.seq for r in every) == [r[0] for r in CHANGES]
+    assert {r.seq for r in every if r.outcome == "stale"} == {1, 2, 3, 4}
+    counts = {r.outcome: r.changes for r in side("outcome_counts")}
+    assert sum(counts.values()) == len(CHANGES) and counts["stale"] == 4
+
+
+def test_a_failed_try_of_a_batch_leaves_no_trace(spark, scratch, monkeypatch):
+    import pytest
+
+    from rollbook.session import shared_dir
+    from rollbook.sources.store import PendingVersion
+
+    store = RosterStore(spark, f"{scratch}/store")
+    seed_store(store, students(spark), (LAST_ID, 0))
+    handler = change_feed_handler(store)
+    copies = lambda: set(os.listdir(f"{shared_dir(spark)}/rollbook".removeprefix("file:")))
+    handler(changes(spark, CHANGES[4:8]), 0)
+    before = copies()
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(PendingVersion, "commit", lambda *_: (_ for _ in ()).throw(OSError("the disk is full")))
+        handler(changes(spark, CHANGES[:4] + CHANGES[8:]), 1)
+    handler(changes(spark, CHANGES[:4] + CHANGES[8:]), 1)
+    outcomes = spark.read.parquet(store.latest().table_path("outcomes")).collect()
+    assert sorted(r.seq for r in outcomes) == [1, 2, 3, 4, *range(9, 19)]
+    assert copies() == before
+
+
+def test_requests_delivered_by_later_batches(spark, scratch):
+    from rollbook.streaming.apply_stream import web_log_handler
+    from test_web import REQUESTS, STAMP
+
+    batch = lambda rows: spark.createDataFrame([(r[0], STAMP, *r[1:5]) for r in rows], S.WEB_REQUESTS)
+    store = RosterStore(spark, f"{scratch}/store")
+    seed_store(store, students(spark), (LAST_ID, 0))
+    handler = web_log_handler(store, page_totals=True)
+    side = lambda name: spark.read.parquet(store.latest().table_path(name)).collect()
+    handler(batch(REQUESTS[4:8] + REQUESTS[4:5]), 0)
+    assert sorted((r.req_id, r.outcome) for r in side("request_outcomes")) == [
+        (5, "inserted"), (6, "skipped"), (7, "viewed"), (8, "updated")]
+    # Late pages (2, 3) and a copy of a register (5) and of a view (7) beside new requests.
+    handler(batch([*REQUESTS[1:3], REQUESTS[4], REQUESTS[6], *REQUESTS[17:19]]), 1)
+    assert sorted((r.req_id, r.outcome) for r in side("request_outcomes")) == [
+        (2, "stale"), (3, "stale"), (18, "deleted"), (19, "not_found")]
+    assert sorted(r.req_id for r in side("late_requests")) == [2, 3, 5, 7]
+    assert sorted(r.seq for r in side("outcomes")) == [18, 19]
+    handler(batch([*REQUESTS[:3], REQUESTS[17]]), 2)
+    assert [(r.req_id, r.outcome) for r in side("request_outcomes")] == [(1, "stale")]
+    assert {r.term: (r.requests, r.total) for r in side("page_totals")} == {None: (2, 8), "ana": (1, 3)}
+
+
+def test_only_ranges_with_late_rows_are_read(spark, scratch):
+    from rollbook.streaming import deliveries
+
+    log = deliveries.DeliveryLog(spark, f"{scratch}/deliveries")
+    keys = lambda *values: spark.createDataFrame([(v,) for v in values], "key long")
+    assert log.repeated(keys(1), 0) is None
+    log.note(keys(-5, 1, 999_999, 1_000_000, 7_000_001), 0)
+    log.note(keys(2), 1)
+    assert log.repeated(keys(3, 5_000_000), 2) is None
+    found = log.repeated(keys(-5, 2, 2, 999_999, 1_000_000, 8), 1)
+    assert sorted(r.key for r in found.collect()) == [-5, 999_999, 1_000_000]
+    # A broken file in a range without late rows is never opened.
+    for name in os.listdir(f"{scratch}/deliveries/range=7/batch=0"):
+        if name.endswith(".parquet"):
+            with open(f"{scratch}/deliveries/range=7/batch=0/{name}", "wb") as file:
+                file.write(b"broken")
+    assert log.repeated(keys(2), 2).count() == 1
+
+
+def test_runs_end_with_the_last_change(spark, scratch):
+    from rollbook.plans.change_jobs import apply_in_runs
+
+    store = RosterStore(spark, f"{scratch}/runs")
+    version = apply_in_runs(spark, store, students(spark), changes(spark), LAST_ID, 0, rows_per_run=9)
+    assert version.batch_id == 1 and sorted(store.read_rows(version).collect()) == sorted(FINAL)
+
+
 def test_batches_equal_one_apply(spark, scratch):
     from rollbook.plans.change_jobs import apply_in_runs
 
