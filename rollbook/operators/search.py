@@ -1,30 +1,37 @@
 """Name search, listing pages and counts.
 
 A single search is a filter whose pattern folds to a constant, so Catalyst can
-simplify it (a term without wildcards becomes ``Contains``). Many searches at
-once are a join of the roster with a table of terms: a pattern has no equality key,
-so the terms side is broadcast and each roster row is tested against each term.
-That side is only broadcast in slices of a checked size; a longer list of terms
-is answered slice by slice and the results unioned, so no executor ever holds
-more than one slice. Totals come from aggregates (a scalar subquery for a page,
-a group-by for many terms), never from a window over the whole table.
+simplify it (a term without wildcards becomes ``Contains``). A short list of terms
+is answered with one literal condition per term in a single pass.
+
+A long list is joined through pieces of three letters. Every name that a term finds
+holds all pieces between the term's wildcards, so the names are joined by
+equality on the term's rarest piece and only those are tested against its pattern.
+Terms without such a piece (very short ones, or mostly wildcards) are broadcast in
+slices of a checked size and tested against every name.
+
+Totals come from aggregates (a scalar subquery for a page, a group-by for many
+terms), never from a window over the whole table.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.age import age_shown
 from rollbook.operators.parallel import spread
 from rollbook.functions.text import fold_ascii, name_matches, term_predicate, term_regex
+from rollbook.session import materialize
 
 # Terms broadcast in one slice of a multi-term search.
 MAX_BROADCAST_TERMS = 10_000
 # Term lists up to this size are searched with literal patterns, compiled once per task.
 MAX_LITERAL_TERMS = 2_000
+# Letters in the pieces through which long term lists find their names.
+PIECE = 3
 
 
 def search_name(roster: DataFrame, term: str | None) -> DataFrame:
@@ -102,12 +109,44 @@ def _small_term_list(terms: DataFrame):
     return [(r["term_id"], r["term"]) for r in probe]
 
 
+def _pieces(text: Column) -> Column:
+    """The distinct runs of ``PIECE`` characters in a text; the lookahead lets them overlap."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{PIECE}}}))"), F.lit(1)))
+
+
+def match_many(names: DataFrame, terms: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
+    """All columns of ``names`` and ``term_id`` for every pair that matches, for long term lists.
+
+    ``names`` holds the names ASCII-folded as ``_folded``; ``terms`` has ``term_id`` (unique) and ``term``.
+    """
+    fixed = F.split(fold_ascii(F.coalesce(F.col("term"), F.lit(""))), "[%_]+")
+    patterns = materialize(terms.select(
+        "term_id", term_regex(F.col("term")).alias("_pattern"),
+        F.array_distinct(F.flatten(F.transform(fixed, _pieces))).alias("_pieces")), "patterns")
+    wanted = patterns.select("term_id", F.explode("_pieces").alias("_piece"))
+    held = names.withColumn("_piece", F.explode(_pieces(F.col("_folded"))))
+    # Names are counted only for pieces that a term asks for, with a partial count per task.
+    uses = held.select("_piece").join(wanted.select("_piece").distinct(), "_piece").groupBy("_piece").agg(
+        F.count(F.lit(1)).alias("_uses"))
+    # A term with a piece that no name holds finds nothing.
+    rarest = wanted.join(uses, "_piece", "left").groupBy("term_id").agg(
+        F.min(F.struct(F.coalesce("_uses", F.lit(0)).alias("_uses"), "_piece")).alias("_rarest"))
+    sought = materialize(
+        patterns.join(rarest.where("_rarest._uses > 0"), "term_id").select("term_id", "_pattern", "_rarest._piece"), "sought")
+    matches = F.rlike(F.col("_folded"), F.col("_pattern"))
+    found = held.join(sought, "_piece").where(matches).select("term_id", *names.columns)
+    others = patterns.where(F.size("_pieces") == 0).select("term_id", "_pattern")
+    for part in term_slices(others, "term_id", max_broadcast_terms):
+        found = found.unionByName(names.join(F.broadcast(part), matches).select("term_id", *names.columns))
+    return found
+
+
 def search_many(roster: DataFrame, terms: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
     """``term_id, id`` for every pair of term and roster row it finds.
 
     A term list of up to ``MAX_LITERAL_TERMS`` rows (checked with a bounded
     ``limit``) becomes literal patterns, which Spark compiles once per task
-    instead of once per pair. A longer list is joined in broadcast slices.
+    instead of once per pair. A longer list goes through :func:`match_many`.
     """
     names = spread(roster.select("id", fold_ascii(F.col("name")).alias("_folded")))
     key_type = terms.schema["term_id"].dataType
@@ -116,15 +155,7 @@ def search_many(roster: DataFrame, terms: DataFrame, max_broadcast_terms: int =
         return names.select(F.lit(None).cast(key_type).alias("term_id"), "id").limit(0)
     if listed is not None:
         return _literal_matches(names, listed, key_type)
-    patterns = terms.select("term_id", term_regex(F.col("term")).alias("_pattern"))
-    parts = [
-        names.join(F.broadcast(part), F.rlike(F.col("_folded"), F.col("_pattern"))).select("term_id", "id")
-        for part in term_slices(patterns, "term_id", max_broadcast_terms)
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return match_many(names, terms, max_broadcast_terms).select("term_id", "id")
 
 
 def count_matches(roster: DataFrame, terms: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
@@ -132,9 +163,8 @@ def count_matches(roster: DataFrame, terms: DataFrame, max_broadcast_terms: int
 
     A short term list is counted in a single aggregate pass with one
     conditional count per term, so no pair is ever materialised. A long list
-    goes through :func:`search_many`, and its pair count is aggregated in the
-    same stage as the broadcast join: only one partial count per term and task
-    is shuffled.
+    goes through :func:`search_many`, and its pairs are counted in the stage that
+    finds them: only one partial count per term and task is shuffled.
     """
     listed = _small_term_list(terms)
     if listed:

@@ -21,7 +21,7 @@ from rollbook.functions.routes import (
     route_id,
     search_term,
 )
-from rollbook.functions.text import fold_ascii, term_predicate, term_regex
+from rollbook.functions.text import fold_ascii, term_predicate
 from rollbook.operators.changes import (
     LONG_MIN,
     ApplyOptions,
@@ -39,7 +39,7 @@ from rollbook.operators.ranking import (
     running_total,
     salted_join,
 )
-from rollbook.operators.search import MAX_BROADCAST_TERMS, MAX_LITERAL_TERMS, term_slices, listing, search_many
+from rollbook.operators.search import MAX_LITERAL_TERMS, listing, match_many, search_many
 from rollbook.schema import CHANGE_COLUMNS
 from rollbook.session import materialize
 
@@ -229,12 +229,8 @@ def page_totals(roster: DataFrame, parsed: DataFrame, resolved: ResolvedChanges,
                    .where(F.col("term_key").isNotNull())) if hits else folded.select(
             "start", "end", F.lit(None).cast("string").alias("term_key")).limit(0)
     else:
-        patterns = keys.select("term_key", term_regex(F.col("term_key")).alias("_pattern"))
-        matched = None
-        for part in term_slices(patterns, "term_key", MAX_BROADCAST_TERMS):
-            piece = folded.join(F.broadcast(part), F.rlike(F.col("_folded"), F.col("_pattern"))).select(
-                "start", "end", "term_key")
-            matched = piece if matched is None else matched.unionByName(piece)
+        terms = keys.select(F.col("term_key").alias("term_id"), F.col("term_key").alias("term"))
+        matched = match_many(folded, terms).select("start", "end", F.col("term_id").alias("term_key"))
 
     no_req = F.lit(None).cast("long").alias("req_id")
     # All that happens to a term at one time is one event: the stored roster, which was

@@ -82,3 +82,24 @@ def test_long_term_lists_use_broadcast_slices_with_same_result(spark, monkeypatc
     assert sorted(search.count_matches(roster, term_rows, max_broadcast_terms=4).collect()) == counts
     assert sorted((r.term_id, r.id) for r in literal) == sorted(
         (i, sid) for i, (_, ids) in enumerate(SEARCHES) for sid in ids)
+
+
+def test_long_term_lists_find_names_by_their_rarest_piece(spark, monkeypatch):
+    import random
+
+    # Made-up names and terms over few letters, so that pieces are shared; half of them hold "aab".
+    draw = random.Random(5)
+    word = lambda letters, low, high: "".join(draw.choice(letters) for _ in range(draw.randint(low, high)))
+    names = [word("aAbBé🙂 %_\\", 0, 12) + ("aab" if i % 2 else "") for i in range(300)] + [""]
+    values = [None, "", "%", "_", "a%", "zzz", "a_b", "aab", "AAB", "🙂é", "b%aab%a"] + [word("aAbé🙂%_\\", 1, 7) for _ in range(200)]
+    roster = students(spark, [(i, n, 1, None, "x") for i, n in enumerate(names)])
+    terms = spark.createDataFrame(list(enumerate(values)), "term_id long, term string")
+    monkeypatch.setattr(search, "MAX_LITERAL_TERMS", 3)
+    pairs = search.search_many(roster, terms, max_broadcast_terms=20)
+    expected = sorted((t, i) for t, term in enumerate(values) for i, name in enumerate(names) if search_matches(name, term))
+    assert sorted(map(tuple, pairs.collect())) == expected
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "[_piece" in plan and "CartesianProduct" not in plan
+    assert search.search_many(roster.limit(0), terms).count() == 0
+    long = students(spark, [(1, "ab" * 100_000, 1, None, "x")])
+    assert {values[r.term_id] for r in search.search_many(long, terms.where("term_id < 11")).collect()} == {None, "", "%", "_", "a%"}

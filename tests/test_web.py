@@ -74,3 +74,12 @@ def test_register_edit_remove(spark):
     assert removed == {3: 18}
     views = {r.req_id: (r.found, r.name) for r in W.edit_form_views(students(spark), parsed).collect()}
     assert views == {7: (True, "Bia_100%")}
+
+
+def test_page_totals_are_equal_for_long_term_lists(spark, monkeypatch):
+    rows = [(100 + i, STAMP, "GET", "/", {"busca": t}, None) for i, t in enumerate(["ana", "JOÃO", "_o", "a%sou", "nobody", "%"])]
+    parsed = W.parse_web_requests(requests(spark).unionByName(spark.createDataFrame(rows, S.WEB_REQUESTS)))
+    totals = lambda: sorted(map(str, W.page_totals(students(spark), parsed, W.replay_requests(students(spark), parsed, LAST_ID)).collect()))
+    short = totals()
+    monkeypatch.setattr(W, "MAX_LITERAL_TERMS", 2)
+    assert totals() == short and len(short) == 10
