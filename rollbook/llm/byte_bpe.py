@@ -6,8 +6,10 @@ the tokenizer sees each distinct piece once.
 
 from __future__ import annotations
 
+import base64
 import functools
 import os
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -18,6 +20,10 @@ from pyspark.sql import functions as F
 
 #: A batch is encoded in slices of about this many bytes, and distinct pieces in groups of this many.
 SLICE, GROUP = 1 << 24, 20_000
+#: A worker remembers the tokens of about this many pieces for its next batches.
+REMEMBERED = 400_000
+#: The library that encodes by ranks refuses runs of very many blanks.
+LONG = 10_000
 _BLANK, _LETTER, _DIGIT, _SIGN = 1, 2, 3, 4
 
 
@@ -64,13 +70,33 @@ def _kinds() -> tuple[np.ndarray, np.ndarray]:
     return kind, ends
 
 
-def _cuts(held: np.ndarray, texts: np.ndarray) -> np.ndarray:
+def _special_tokens(held: np.ndarray, texts: np.ndarray, tokenizer) -> Iterator[tuple[int, int]]:
+    """Where special tokens begin and end, if the tokenizer looks for them."""
+    if tokenizer.encode_special_tokens:
+        return
+    data = held.tobytes()
+    for token in (str(t).encode() for t in tokenizer.get_added_tokens_decoder().values() if t.special):
+        at = data.find(token)
+        while at >= 0:
+            end = at + len(token)
+            # One text's end and the next one's beginning are no token.
+            if np.searchsorted(texts, at, "right") == np.searchsorted(texts, end, "left"):
+                yield at, end
+                at = data.find(token, end)
+            else:
+                at = data.find(token, at + 1)
+
+
+def _cuts(held: np.ndarray, texts: np.ndarray, tokenizer) -> np.ndarray:
     """Places between two bytes where a token surely ends, and where texts begin and end."""
     kind, ends = _kinds()
     kinds, cut = kind[held], np.zeros(len(held) + 1, bool)
     cut[1:-1] = ends[kinds[:-1], kinds[1:]]
     # Characters from U+00C0 to U+07FF have two bytes and are not blank.
     cut[2:-1] |= (held[1:-1] >= 0x80) & (held[:-2] >= 0xC3) & (held[:-2] < 0xE0) & (kinds[2:] == _BLANK)
+    for start, end in _special_tokens(held, texts, tokenizer):
+        cut[start + 1 : end] = False
+        cut[[start, end]] = True
     cut[texts] = True
     return np.flatnonzero(cut)
 
@@ -85,25 +111,65 @@ def _lists(sizes: np.ndarray, numbers: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), numbers)
 
 
-def encode_batch(texts: pa.Array, tokenizer, places: bool = False) -> pa.ListArray:
-    """Each text's ids or, with ``places``, the first character of each of its tokens."""
+#: Ids of pieces seen by this worker, beside each tokenizer in use.
+_known: dict[int, tuple[object, dict[str, list[int]]]] = {}
+
+
+@functools.cache
+def _ranks(path: str):
+    """The same vocabulary for a library that is faster on single pieces, but knows no special tokens."""
+    import tiktoken
+
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    return tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode_by_ranks(ranks_path: str, tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """Encode pieces with the vocabulary's ranks; special tokens and long pieces go to ``tokenizer``."""
+    fast = _ranks(ranks_path).encode_ordinary
+    special = set() if tokenizer.encode_special_tokens else {str(t) for t in tokenizer.get_added_tokens_decoder().values()}
+
+    def encoded(piece: str) -> list[int]:
+        if len(piece) > LONG or piece in special:
+            return tokenizer.encode(piece, add_special_tokens=False).ids
+        return fast(piece)
+
+    return lambda pieces: [encoded(p) for p in pieces]
+
+
+def _ids(pieces: list[str], tokenizer, encode: Callable[[list[str]], list[list[int]]] | None) -> list[list[int]]:
+    _, known = _known.setdefault(id(tokenizer), (tokenizer, {}))
+    if len(known) > REMEMBERED:
+        known.clear()
+    new = [p for p in pieces if p not in known]
+    for start in range(0, len(new), GROUP):
+        group = new[start : start + GROUP]
+        ids = encode(group) if encode else [e.ids for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+        known.update(zip(group, ids, strict=True))
+    return [known[p] for p in pieces]
+
+
+def encode_batch(texts: pa.Array, tokenizer, places: bool = False, encode=None) -> pa.ListArray:
+    """Each text's ids or, with ``places``, the first character of each of its tokens.
+
+    ``encode`` may replace the tokenizer for distinct pieces; it must give the same ids.
+    """
     texts = texts.cast(pa.binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     begins = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     held = np.frombuffer(data, np.uint8)[: begins[-1]] if data else np.empty(0, np.uint8)
-    cuts = begins[0] + _cuts(held[begins[0] :], begins - begins[0])
+    cuts = begins[0] + _cuts(held[begins[0] :], begins - begins[0], tokenizer)
     if len(cuts) < 2:
         return _lists(np.zeros(len(texts)), np.empty(0, np.int32))
     pieces = pa.BinaryArray.from_buffers(
         pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), data]).dictionary_encode()
-    distinct, tokens = pieces.dictionary.cast(pa.string()), []
-    for start in range(0, len(distinct), GROUP):
-        group = distinct[start : start + GROUP].to_pylist()
-        if places:
-            encodings = tokenizer.encode_batch(group, add_special_tokens=False)
-            tokens += [[first for first, _ in e.offsets] for e in encodings]
-        else:
-            tokens += [e.ids for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+    distinct = pieces.dictionary.cast(pa.string()).to_pylist()
+    if places:
+        tokens = [[first for first, _ in e.offsets] for e in tokenizer.encode_batch(distinct, add_special_tokens=False)]
+    else:
+        tokens = _ids(distinct, tokenizer, encode)
     sizes, numbers = _flat(tokens)
     used = pieces.indices.to_numpy()
     numbers = _lists(sizes, numbers).take(pieces.indices).flatten()
@@ -116,13 +182,17 @@ def encode_batch(texts: pa.Array, tokenizer, places: bool = False) -> pa.ListArr
     return _lists(sizes_of_texts, numbers)
 
 
+def encode_slices(texts: pa.Array, tokenizer, places: bool = False, encode=None) -> pa.ListArray:
+    """``encode_batch`` for a batch of any size."""
+    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = (np.flatnonzero(np.diff(sizes // SLICE)) + 1).tolist()
+    return pa.concat_arrays([
+        encode_batch(texts[start:stop], tokenizer, places, encode) for start, stop in zip([0, *cuts], [*cuts, len(texts)], strict=True)])
+
+
 def _encoder(path: str, places: bool):
     def encoded(texts: pa.Array) -> pa.Array:
-        sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        cuts = (np.flatnonzero(np.diff(sizes // SLICE)) + 1).tolist()
-        return pa.concat_arrays([
-            encode_batch(texts[start:stop], load_tokenizer(path), places)
-            for start, stop in zip([0, *cuts], [*cuts, len(texts)], strict=True)])
+        return encode_slices(texts, load_tokenizer(path), places)
 
     return F.arrow_udf(encoded, "array<int>")
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import base64
 import functools
-import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.byte_bpe import encode_by_ranks, encode_slices, load_tokenizer, vocabulary_file
 from rollbook.session import materialize
 
 #: Ends every document.
@@ -20,21 +20,11 @@ END_ID = 0
 #: Documents in one index.
 INDEX_ROWS = 2_000
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+#: A term is common if more than one in so many documents of an index use it.
+COMMON = 32
 #: Documents from which the map of contents is drawn, the most of them in one region, and numbers in a sketch.
 MAPPED, REGION, SKETCH = 20_000, 16, 128
 
-_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-@functools.lru_cache(maxsize=2)
-def _encoding(path: str):
-    import tiktoken
-
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
@@ -43,11 +33,14 @@ def _tokenized(path: str, window: int):
     """Pieces that fill a sequence alone, rests shorter than that with all terms of their document, and each term's uses."""
 
     def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, uses = _encoding(path), np.zeros(1 << 16, np.int64)
+        tokenizer, uses = load_tokenizer(path, special_tokens=True), np.zeros(1 << 16, np.int64)
+        encode = encode_by_ranks(path.removesuffix(".json") + ".tiktoken", tokenizer)
         for batch in batches:
             out = []
-            for doc_id, text, key in zip(batch["doc_id"].astype(object), batch["text"], batch["key"], strict=True):
-                ids = np.append(encoding.encode_to_numpy(text or ""), END_ID).astype(np.uint16)
+            encoded = encode_slices(pa.array(batch["text"], pa.string(), from_pandas=True), tokenizer, encode=encode)
+            ends, numbers = encoded.offsets.to_numpy(), encoded.values.to_numpy().astype(np.uint16)
+            for doc_id, key, first, end in zip(batch["doc_id"].astype(object), batch["key"], ends[:-1], ends[1:], strict=True):
+                ids = np.append(numbers[first:end], np.uint16(END_ID))
                 whole = len(ids) // window * window
                 for start in range(0, whole, window):
                     out.append((doc_id, len(ids), start, window, _checksum(ids[start : start + window])) + (None,) * 6)
@@ -150,38 +143,42 @@ def _placed(weights: TermWeights, contents: ContentMap):
 
 
 class Bm25Index:
-    """Documents by the terms they use. ``keys`` are equal for equal texts."""
+    """For every term, the documents that use it and its weight there. ``keys`` are equal for equal texts.
+
+    Lists of rare terms hold only their documents; those of terms that many documents
+    use have a place for each document, so that they can be added up as they lie.
+    """
 
     def __init__(self, terms: list[np.ndarray], counts: list[np.ndarray], keys: np.ndarray, weights: TermWeights):
         self.terms, self.texts = terms, np.unique(keys, return_inverse=True)[1]
-        self.documents, self.sizes = np.arange(len(terms)), np.array([len(t) for t in terms])
-        self.term = np.concatenate(terms).astype(np.intp)
-        self.weight = weights.of(self.term, np.concatenate(counts), np.repeat([c.sum() for c in counts], self.sizes))
-        self.first = np.cumsum(self.sizes) - self.sizes
-        self.asked = np.zeros(len(weights.rarity), np.float32)
-
-    def _forget(self, gone: np.ndarray) -> None:
-        """Drop documents that can no longer be found."""
-        kept = np.repeat(~gone, self.sizes)
-        self.term, self.weight = self.term[kept], self.weight[kept]
-        self.documents, self.sizes = self.documents[~gone], self.sizes[~gone]
-        self.first = np.cumsum(self.sizes) - self.sizes
+        sizes = [len(t) for t in terms]
+        document, term = np.repeat(np.arange(len(terms)), sizes), np.concatenate(terms).astype(np.intp)
+        weight = weights.of(term, np.concatenate(counts), np.repeat([c.sum() for c in counts], sizes))
+        uses = np.bincount(term, minlength=len(weights.rarity))
+        common = np.flatnonzero(uses * COMMON > len(terms))
+        self.row = np.full(len(uses), -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(terms)), np.float32)
+        often = self.row[term] >= 0
+        self.common[self.row[term[often]], document[often]] = weight[often]
+        order = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
+        self.document, self.weight = document[order], weight[order]
+        self.length = np.where(self.row < 0, uses, 0)
+        self.first = np.cumsum(self.length) - self.length
+
+    def scores(self, document: int) -> np.ndarray:
+        """The BM25 score of every document for all terms of ``document``."""
+        terms = self.terms[document]
+        rows, lengths = self.row[terms], self.length[terms]
+        listed = np.repeat(self.first[terms] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        rare = np.bincount(self.document[listed], self.weight[listed], len(self.terms))
+        return rare + self.common[rows[rows >= 0]].sum(0)
 
     def neighbours(self, document: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share terms with ``document``, best first; one of each text and none of its own.
-
-        What was used once counts as used in all later calls.
-        """
-        gone = used[self.documents]
-        if gone.sum() * 5 > len(gone):
-            self._forget(gone)
-        if not len(self.documents):
-            return self.documents
-        self.asked[self.terms[document]] = 1
-        score = np.add.reduceat(self.weight * self.asked.take(self.term), self.first)
-        self.asked[self.terms[document]] = 0
-        free = (score > 0) & ~used[self.documents] & (self.texts[self.documents] != self.texts[document])
-        ranked = self.documents[free][np.argsort(-score[free], kind="stable")]
+        """Unused documents that share terms with ``document``, best first; one of each text and none of its own."""
+        score = self.scores(document)
+        free = np.flatnonzero((score > 0) & ~used & (self.texts != self.texts[document]))
+        ranked = free[np.argsort(-score[free], kind="stable")]
         texts, places = self.texts[ranked], np.arange(len(ranked))
         best = np.zeros(len(self.texts), np.intp)
         best[texts[::-1]] = places[::-1]
@@ -220,28 +217,40 @@ def pack_by_similarity(documents: list[np.ndarray], index: Bm25Index, window: in
                 number, filled = number + 1, 0
 
 
+def _indexes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut the sorted rows of a partition into indexes of ``INDEX_ROWS`` documents, the last of up to twice as many."""
+    waiting = pd.DataFrame()
+    for batch in batches:
+        waiting = pd.concat([waiting, batch], ignore_index=True) if len(waiting) else batch
+        while len(waiting) >= 2 * INDEX_ROWS:
+            yield waiting[:INDEX_ROWS]
+            waiting = waiting[INDEX_ROWS:].reset_index(drop=True)
+    if len(waiting):
+        yield waiting
+
+
 def _packed(weights: TermWeights, window: int):
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        batches = list(batches)
-        if not sum(map(len, batches)):
-            return
-        shard = pd.concat(batches).sort_values(["doc_id", "start", "ids"], kind="stable").reset_index(drop=True)
-        documents = [np.frombuffer(ids, np.uint16) for ids in shard["ids"]]
-        index = Bm25Index(
-            [np.frombuffer(t, np.uint16) for t in shard["terms"]], [np.frombuffer(c, np.uint32) for c in shard["counts"]],
-            shard["key"].to_numpy(), weights)
-        pieces = pack_by_similarity(documents, index, window)
-        rows = np.array([p[0] for p in pieces])
-        first = np.array([p[1] for p in pieces])
-        yield pd.DataFrame({
-            "doc_id": shard["doc_id"].to_numpy()[rows],
-            "start": shard["start"].to_numpy()[rows] + first,
-            "length": [p[2] for p in pieces],
-            "ids_crc32": [_checksum(documents[d][s : s + n]) for d, s, n, _, _ in pieces],
-            "doc_tokens": shard["doc_tokens"].to_numpy()[rows],
-            "sequence_id": int(shard["shard"].iloc[0]) << 32 | np.array([p[3] for p in pieces], np.int64),
-            "offset": [p[4] for p in pieces],
-        })
+        sequences = 0
+        for rows in _indexes(batches):
+            shard = rows.sort_values(["doc_id", "start", "ids"], kind="stable").reset_index(drop=True)
+            documents = [np.frombuffer(ids, np.uint16) for ids in shard["ids"]]
+            index = Bm25Index(
+                [np.frombuffer(t, np.uint16) for t in shard["terms"]], [np.frombuffer(c, np.uint32) for c in shard["counts"]],
+                shard["key"].to_numpy(), weights)
+            pieces = pack_by_similarity(documents, index, window)
+            rows = np.array([p[0] for p in pieces])
+            first = np.array([p[1] for p in pieces])
+            yield pd.DataFrame({
+                "doc_id": shard["doc_id"].to_numpy()[rows],
+                "start": shard["start"].to_numpy()[rows] + first,
+                "length": [p[2] for p in pieces],
+                "ids_crc32": [_checksum(documents[d][s : s + n]) for d, s, n, _, _ in pieces],
+                "doc_tokens": shard["doc_tokens"].to_numpy()[rows],
+                "sequence_id": (int(shard["shard"].iloc[0]) << 40) + sequences + np.array([p[3] for p in pieces], np.int64),
+                "offset": [p[4] for p in pieces],
+            })
+            sequences += pieces[-1][3] + 1
 
     return packed
 
@@ -254,9 +263,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
     ``ids_crc32`` (over its ids as little-endian 32-bit numbers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence. Every id lies in one piece.
 
-    Texts are encoded with the byte-level vocabulary ``byte_bpe_50k.tiktoken`` of
-    ``tokenizer_dir`` (default: the environment's ``TOKENIZER_DIR``) and end with
-    ``END_ID``. Long documents first fill sequences alone. What is left of each lies
+    Texts are encoded with the byte-level vocabulary ``byte_bpe_50k.json`` of
+    ``tokenizer_dir`` (default: the environment's ``TOKENIZER_DIR``), which reads its
+    special tokens as such, and end with ``END_ID``. Long documents first fill sequences alone. What is left of each lies
     on a ``ContentMap`` of the corpus, which is cut into BM25 indexes of about
     ``INDEX_ROWS`` documents. A seed's neighbours in its index, by all terms of the
     whole documents, fill its window; documents in other indexes are not searched.
@@ -264,7 +273,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
     last sequence of an index can be short. Null and empty texts are one ``END_ID``;
     repeated rows are packed one by one; an empty table gives no rows.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = vocabulary_file(tokenizer_dir)
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
     tokens = materialize(keyed.mapInPandas(_tokenized(path, window), _TOKENIZED), "tokens")
     count, mean_length = tokens.where("start = 0").agg(F.count("*"), F.coalesce(F.avg("doc_tokens"), F.lit(1.0))).first()
@@ -275,6 +284,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
     weights = TermWeights(np.log1p((count - uses + 0.5) / (uses + 0.5)), mean_length)
     rests = tokens.where("ids is not null").drop("term", "uses")
     indexes = -(-rests.count() // INDEX_ROWS) or 1
+    partitions = min(indexes, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     mapped = (
         rests.select("terms", "counts", "doc_tokens").sample(min(1.0, MAPPED / max(count, 1)), seed=1)
         .mapInPandas(_sketched(weights), "sketch array<float>").toPandas()["sketch"])
@@ -282,7 +292,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
     # Stored first: cutting the line into equal parts reads the places once more.
     placed = materialize(rests.mapInPandas(_placed(weights, contents), f"{_REST}, place double"), "places")
     packed = (
-        placed.repartitionByRange(indexes, "place", F.xxhash64("doc_id", "start", F.monotonically_increasing_id()))
+        placed.withColumn("tie", F.xxhash64("doc_id", "start", F.monotonically_increasing_id()))
+        .repartitionByRange(partitions, "place", "tie").sortWithinPartitions("place", "tie").drop("tie")
         .withColumn("shard", F.spark_partition_id()).mapInPandas(_packed(weights, window), _PIECES))
     alone = tokens.where("ids_crc32 is not null").select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens",

@@ -54,10 +54,12 @@ def test_tokens_equal_those_of_another_library_and_decode_to_the_text(spark, tab
     assert jobs.encode_documents(spark, f"{tables}/empty").count() == 0
 
 
-def test_cutting_texts_does_not_change_tokens():
-    tokenizer = byte_bpe.load_tokenizer(byte_bpe.vocabulary_file())
+@pytest.mark.parametrize("special_tokens", [False, True])
+def test_cutting_texts_does_not_change_tokens(monkeypatch, special_tokens):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 100)
+    tokenizer = byte_bpe.load_tokenizer(byte_bpe.vocabulary_file(), special_tokens)
     draw = random.Random(1)
-    signs = ["a", "Bc", "7", "_", "'s", "'", " ", "  ", "\n", "\t", ".", "é", "字", "\xa0", "\u3000", "\x1c", "\x85", "ß", "😀", "<|endoftext|>"]
+    signs = ["a", "Bc", "7", "_", "'s", "'", " ", "  ", "\n", "\t", ".", "é", "字", "\xa0", "\u3000", "\x1c", "\x85", "ß", "😀", "<|endoftext|>", "<|endof", "text|>"]
     texts = ["".join(draw.choice(signs) for _ in range(draw.randrange(60))) for _ in range(5_000)] + [None]
     whole = tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
     table = pa.array([*texts, "before"])[:-1]

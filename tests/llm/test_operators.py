@@ -174,9 +174,10 @@ def test_packing_keeps_every_id_once(spark, odd, empty):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(odd_texts())], "doc_id long, text string")
+    texts = [*odd_texts(), "two<|endoftext|>parts", " " * 1_000_000 + "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = pack_documents(docs, folder, 256).toPandas()
-    for doc_id, text in enumerate(odd_texts()):
+    for doc_id, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         own = pieces[pieces["doc_id"] == doc_id].sort_values("start")
         assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() == len(ids)
@@ -211,6 +212,25 @@ def test_neighbours_are_found_by_all_terms():
     assert index.neighbours(0, np.array([True, False, False])).tolist() == [2, 1]
 
 
+def test_ranking_equals_the_formula():
+    # Made-up documents over 300 terms, a few of them in most documents.
+    draw = np.random.default_rng(4)
+    documents = [np.unique(np.minimum(draw.geometric(0.02, 80), 299)).astype(np.uint16) for _ in range(200)]
+    counts = [draw.integers(1, 5, len(d)).astype(np.uint32) for d in documents]
+    rarity = draw.random(1 << 16)
+    index = packing.Bm25Index(documents, counts, np.arange(200), packing.TermWeights(rarity, 100))
+    assert len(index.common) and len(index.document)
+    for seed in range(20):
+        expected = []
+        for terms, uses in zip(documents, counts, strict=True):
+            length, own = uses.sum(), set(documents[seed].tolist())
+            expected.append(sum(
+                rarity[t] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * length / 100)) for t, n in zip(terms.tolist(), uses.tolist(), strict=True) if t in own))
+        assert np.allclose(index.scores(seed), expected, rtol=1e-4)
+        ranked = index.neighbours(seed, np.zeros(200, bool))
+        assert np.all(np.diff(np.array(expected)[ranked]) <= 1e-3)
+
+
 def test_neighbours_are_found_by_the_whole_document(spark):
     # What the long text says stands before its last full window.
     said = " ".join(f"{w}{i}" for i in range(9) for w in WORDS)
