@@ -178,7 +178,9 @@ class Bm25Index:
         """Unused documents that share terms with ``document``, best first; one of each text and none of its own."""
         score = self.scores(document)
         free = np.flatnonzero((score > 0) & ~used & (self.texts != self.texts[document]))
-        ranked = free[np.argsort(-score[free], kind="stable")]
+        # Positive floats order like their bits; the lower half settles ties and says which document it is.
+        bits = score[free].astype(np.float32).view(np.int32).astype(np.int64)
+        ranked = np.sort((np.iinfo(np.int32).max - bits) << 32 | free) & 0xFFFFFFFF
         texts, places = self.texts[ranked], np.arange(len(ranked))
         best = np.zeros(len(self.texts), np.intp)
         best[texts[::-1]] = places[::-1]
@@ -233,7 +235,7 @@ def _packed(weights: TermWeights, window: int):
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequences = 0
         for rows in _indexes(batches):
-            shard = rows.sort_values(["doc_id", "start", "ids"], kind="stable").reset_index(drop=True)
+            shard = rows.sort_values(["doc_id", "start", "key"], kind="stable").reset_index(drop=True)
             documents = [np.frombuffer(ids, np.uint16) for ids in shard["ids"]]
             index = Bm25Index(
                 [np.frombuffer(t, np.uint16) for t in shard["terms"]], [np.frombuffer(c, np.uint32) for c in shard["counts"]],
