@@ -25,6 +25,14 @@ def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, longer if ``docs`` has such a column, whatever its case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     model = train_quality_model(docs, read_labels(spark, tables_dir))
@@ -37,12 +45,12 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str
     Documents that link with nothing stay, those without an id or a text included;
     of repeated rows one stays.
     """
+    key, kept_id, kept_key = (_unused(docs, c) for c in ("_key", "_kept_id", "_kept_key"))
     kept = (
         join_similar_texts(docs).where("doc_id = class_id")
-        .select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key")).distinct())
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    named = keyed.where("doc_id is not null").join(
-        kept, (F.col("doc_id") == F.col("_kept_id")) & (F.col("_key") == F.col("_kept_key"))).dropDuplicates(["doc_id", "_key"])
+        .select(F.col("doc_id").alias(kept_id), F.col("text_key").alias(kept_key)).distinct())
+    named = docs.withColumn(key, F.xxhash64("text")).where("doc_id is not null").join(
+        kept, (F.col("doc_id") == F.col(kept_id)) & (F.col(key) == F.col(kept_key))).dropDuplicates(["doc_id", key])
     return named.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
@@ -50,9 +58,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Cut passages of 200 bytes and more that occur elsewhere; a character that is cut in two goes too."""
     whole_characters = F.pandas_udf(
         lambda kept: pd.Series([k if k is None else bytes(k).decode(errors="ignore") for k in kept], dtype=object), "string")
-    cut = remove_repeats(docs).select(F.col("text_key").alias("_cut_key"), whole_characters("kept").alias("_kept"))
-    joined = docs.withColumn("_key", F.xxhash64("text")).join(cut, F.col("_key") == F.col("_cut_key"), "left")
-    return _recounted(joined.withColumn("text", F.coalesce("_kept", "text")).select(*docs.columns))
+    key, cut_key, kept = (_unused(docs, c) for c in ("_key", "_cut_key", "_kept"))
+    cut = remove_repeats(docs).select(F.col("text_key").alias(cut_key), whole_characters("kept").alias(kept))
+    joined = docs.withColumn(key, F.xxhash64("text")).join(cut, F.col(key) == F.col(cut_key), "left")
+    return _recounted(joined.withColumn("text", F.coalesce(kept, "text")).select(*docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -310,3 +310,16 @@ def test_quality_and_toxicity_on_held_out_texts(spark, odd):
 def test_text_hashes_do_not_depend_on_the_run():
     assert hashlib.md5(byte_hashing.shingle_hashes("The quick, brown fox jumps over", 5).tobytes()).hexdigest() == hashlib.md5(
         byte_hashing.shingle_hashes("the QUICK brown fox  jumps over", 5).tobytes()).hexdigest()
+
+
+def test_pipeline_stages_keep_columns_with_any_name(spark):
+    import corpus_pipeline
+
+    base, shared = prose(1, 300), prose(2, 100)
+    texts = [base, base, shared + prose(3), prose(4) + shared, None, ""]
+    names = "_key long, _kept string, _Kept_ID long, _cut_key long, _kept_key string"
+    docs = spark.createDataFrame([(i, t, "s", i, "k", i, i, "y") for i, t in enumerate(texts)], f"doc_id long, text string, source string, {names}")
+    for stage, ids in [(corpus_pipeline.keep_one_of_each_class, [0, 2, 3, 4, 5]), (corpus_pipeline.cut_repeated_passages, range(6))]:
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        assert sorted(tuple(r)[3:] for r in out.collect()) == [(i, "k", i, i, "y") for i in ids]
