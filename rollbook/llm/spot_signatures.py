@@ -21,8 +21,8 @@ ANCHORS = (
 ).split()
 #: Content words in a chain.
 CHAIN = 2
-#: Anchored chains that describe a text well enough: so many, and one in so many words.
-FEWEST, SPARSE = 8, 20
+#: Chains of any words, those with the smallest hashes, that a text has beside its anchored ones.
+SAMPLED = 256
 
 
 def _any_of(words: list[str]) -> str:
@@ -37,27 +37,26 @@ def spot_signatures(text: Column, anchors: list[str] = ANCHORS, chain: int = CHA
     """The sorted distinct signatures (ints) of a text.
 
     A signature is a run of anchors with the content words after it, ``chain`` of
-    them or fewer where the next anchor comes first. Case and punctuation are
-    ignored. Texts with fewer than ``FEWEST`` of these, or than one in ``SPARSE``
-    words, such as tables and texts in languages without anchors, also have every
-    run of ``chain`` words. A text without any word has itself as its only signature,
-    so equal texts have equal signatures and every text, empty and null ones
-    included, has one.
+    them or fewer where the next anchor or the end comes first. Case and punctuation
+    are ignored. To these come the ``SAMPLED`` runs of any ``chain`` words that have
+    the smallest hashes, so tables and texts in languages without anchors stay alike
+    when they are edited, too. A text without any word has itself as its only
+    signature, so equal texts have equal signatures and every text, empty and null
+    ones included, has one.
     """
     anchor = f"(?:{_any_of(anchors)}) "
-    anchored = F.lit(rf"(?<= )(?:{anchor})++[^ ]++ (?:(?!{anchor})[^ ]++ ){{0,{chain - 1}}}+")
+    # A run of anchors at the end is a match, or the search would begin again at each of its words.
+    anchored = F.lit(rf"(?<= )(?:{anchor})++(?:[^ ]++ (?:(?!{anchor})[^ ]++ ){{0,{chain - 1}}}+|$)")
     # Looking ahead consumes nothing, so a run starts at every word.
     every = F.lit(rf"(?<= )(?=([^ ]++ (?:[^ ]++ ){{0,{chain - 1}}}+))")
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    words = F.concat(F.lit(" "), F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     hashes = lambda chains: F.transform(chains, lambda c: F.hash(c))
     distinct = lambda found: F.sort_array(F.array_distinct(found))
     own = F.array(F.hash(F.coalesce(text, F.lit(""))))
 
     def signatures(words: Column) -> Column:
-        fewest = F.greatest(F.lit(FEWEST), (F.length(words) - F.length(F.translate(words, " ", ""))) / SPARSE)
-        found = distinct(hashes(F.regexp_extract_all(words, anchored, F.lit(0))))
-        more = hashes(F.regexp_extract_all(words, every, F.lit(1)))
-        return F.transform(F.array(found), lambda f: F.when(F.size(f) >= fewest, f).otherwise(distinct(F.concat(f, more))))[0]
+        sampled = F.slice(distinct(hashes(F.regexp_extract_all(words, every, F.lit(1)))), 1, SAMPLED)
+        return distinct(F.concat(hashes(F.regexp_extract_all(words, anchored, F.lit(0))), sampled))
 
     # A lambda over a one-item array names the value, which Spark would otherwise compute at each use.
     named = F.transform(F.array(words), signatures)

@@ -6,6 +6,7 @@ All texts, conversations and vectors here are made up for the tests.
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -280,6 +281,21 @@ def test_fingerprints_of_texts_without_common_words(spark):
         assert pair.select(likeness(spot_signatures(F.col("a")), spot_signatures(F.col("b")))).first()[0] > 0.8
 
 
+@pytest.mark.parametrize("text", ["the ", "the of ", "river ", "- "])
+def test_one_word_repeated_very_often_takes_no_time(spark, text):
+    start = time.monotonic()
+    row = spark.range(1).select(F.repeat(F.lit(text), 200_000).alias("t")).select(spot_signatures(F.col("t")).alias("s")).first()
+    assert row.s and time.monotonic() - start < 30
+
+
+def test_no_edit_makes_a_text_lose_its_likeness_at_once(spark):
+    # From a text full of common words to one with hardly any, word by word.
+    names = ["".join(random.Random(i).choices("bdfgkmprtvz", k=6)) for i in range(400)]
+    texts = [" ".join("the" if i % 8 == 0 and i >= plain else n for i, n in enumerate(names)) for plain in range(0, 400, 8)]
+    steps = spark.createDataFrame(list(zip(texts, texts[1:])), "a string, b string")
+    assert min(r[0] for r in steps.select(likeness(spot_signatures(F.col("a")), spot_signatures(F.col("b")))).collect()) > 0.8
+
+
 def accuracy(docs, scores, flags, cut):
     got = {r.doc_id: r.score >= cut for r in docs.select("doc_id", scores.alias("score")).collect()}
     return np.mean([got[i] == bool(f) for i, f in flags.items()])
