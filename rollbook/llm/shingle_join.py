@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,17 +11,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.byte_hashing import mixed, shingle_hashes
+from rollbook.llm.byte_hashing import shingle_hashes
 from rollbook.llm.components import connected_components
 from rollbook.llm.tiles import cut_into_tiles, smallest_connected, tile_sides
-from rollbook.session import materialize
+from rollbook.session import discard, materialize
 
 #: Trees (bands), and hash values that a tree's paths can have.
 TREES, MAX_DEPTH = 32, 8
 #: The chance that a pair exactly at the threshold shares a path in some tree.
 RECALL = 0.999
-#: Texts compared in one task.
-BLOCK = 256
+#: Texts compared in one task, and sketches.
+BLOCK, SKETCHES = 256, 4_096
+#: Texts whose sketches differ in this share of their values or less stand for each other.
+AROUND = 0.15
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**32, TREES * MAX_DEPTH, dtype=np.uint32) | np.uint32(1)
 
@@ -33,15 +36,10 @@ def path_length(threshold: float, recall: float = RECALL, trees: int = TREES, de
     return length
 
 
-def minhash_paths(shingles: np.ndarray, depth: int, trees: int = TREES) -> np.ndarray:
-    """For each tree, one hash of the first ``depth`` minimal hashes on the text's path."""
-    values = (shingles >> np.uint64(32)).astype(np.uint32)
-    factors = _FACTORS[: trees * MAX_DEPTH].reshape(trees, MAX_DEPTH)[:, :depth].ravel()
-    least = np.array([(values * f).min() for f in factors], np.uint64).reshape(trees, depth)
-    path = np.arange(trees, dtype=np.uint64)
-    for level in range(depth):
-        path = mixed(path * np.uint64(0x9E3779B97F4A7C15) + least[:, level])
-    return path.view(np.int64)
+def minhash_sketch(shingles: np.ndarray, values: int) -> bytes:
+    """The lowest byte of each of the first ``values`` minimal hashes of a text."""
+    hashed = (shingles >> np.uint64(32)).astype(np.uint32)
+    return np.array([(hashed * f).min() & np.uint32(255) for f in _FACTORS[:values]], np.uint8).tobytes()
 
 
 def text_shingles(text: str, words: int) -> np.ndarray:
@@ -55,15 +53,78 @@ def text_shingles(text: str, words: int) -> np.ndarray:
 def _signed(words: int, depth: int):
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            paths = []
+            sketches = []
             for text in batch["text"]:
                 shingles = text_shingles(text, words)
-                paths.append(minhash_paths(shingles, depth) if len(shingles) else None)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "key": batch["key"], "paths": paths})
+                sketches.append(minhash_sketch(shingles, TREES * depth) if len(shingles) else None)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "key": batch["key"], "sketch": sketches})
 
     return signed
 
 
+def most_apart(threshold: float, values: int) -> float:
+    """The share of ``values`` in which the sketches of texts ``threshold`` alike differ at most, by four deviations."""
+    return 1 - threshold + 4 * math.sqrt(threshold * (1 - threshold) / values)
+
+
+def _held_together(apart: float):
+    """Link texts of a path so that those whose sketches differ in ``apart`` of their values or less hang together.
+
+    The first text of each path stands for all within ``AROUND`` of it. Those need
+    no comparison of their own: whatever is near to one of them is linked to the
+    first, by the triangle inequality.
+    """
+
+    def held(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("path", ignore_index=True)
+        keys, member = np.unique(tile["key"].to_numpy(), return_inverse=True)
+        path = tile["path"].to_numpy()
+        sketches = np.frombuffer(b"".join(tile["sketch"]), np.uint8).reshape(len(tile), -1)
+        left, a, b = np.arange(len(tile)), [], []
+        while len(left):
+            begins = np.append(True, path[left[1:]] != path[left[:-1]])
+            first = left[begins][np.cumsum(begins) - 1]
+            differing = (sketches[left] != sketches[first]).mean(axis=1)
+            near = differing <= apart + AROUND
+            a.append(member[left[near]])
+            b.append(member[first[near]])
+            left = left[differing > AROUND]
+        least = smallest_connected(keys, np.concatenate(a), np.concatenate(b))
+        return pd.DataFrame({"a": keys, "b": least})[keys != least]
+
+    return held
+
+
+def _candidates(texts: DataFrame, depth: int, apart: float) -> DataFrame:
+    """``node`` and ``component`` of texts that may be linked, directly or through others.
+
+    Takes ``key`` and ``sketch``. Texts meet where they share all values of a tree.
+    Only those whose whole sketches are near enough hang together, so texts that
+    share some boilerplate and meet by chance do not chain the corpus together.
+    """
+    trees = F.sequence(F.lit(0), F.lit(TREES - 1))
+    steps = texts.select("key", F.explode(F.transform(
+        trees, lambda t: F.xxhash64(t, F.substring("sketch", t * depth + 1, F.lit(depth))))).alias("path"))
+    # The same texts often meet in many trees; one of these is enough.
+    meeting = (
+        steps.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("members")).where("n > 1")
+        .groupBy("n", "members").agg(F.min("path").alias("path")))
+    members = materialize(steps.join(meeting.select("path", "n"), "path"), "text-meetings")
+    # Paths of few texts share a task, so that there are not as many tasks as paths.
+    small = F.col("n") <= SKETCHES
+    bundles = max(1, members.where(small).count() // SKETCHES)
+    placed = members.join(texts.select("key", "sketch"), "key").select(
+        "key", "sketch", "path", small.alias("bundled"),
+        F.when(small, F.pmod("path", F.lit(bundles))).otherwise(F.col("path")).alias("part"),
+        F.when(small, 1).otherwise(F.ceil(F.col("n") / SKETCHES)).alias("blocks"))
+    held = (
+        cut_into_tiles(placed, ["bundled", "part"], "key", "blocks")
+        .groupBy("bundled", "part", "tile_row", "tile_column").applyInPandas(_held_together(apart), "a long, b long"))
+    found = connected_components(held)
+    discard(members)
+    return found
+
+
 def shared_counts(sets: list[np.ndarray], columns: int = 4_096) -> np.ndarray:
     """Sizes of all intersections of the sets."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -112,23 +173,22 @@ def join_similar_texts(docs: DataFrame, words: int = 5, threshold: float = 0.8)
     copies included).
 
     Equal texts count as one text with copies. Each text has a path in every tree of
-    banded MinHash LSH; texts that share the first ``path_length`` steps in some
-    tree hang together, and all texts that do are compared exactly, in tiles. A text
+    banded MinHash LSH. Texts that share the first ``path_length`` steps in some tree
+    and whose sketches are near enough hang together, and all texts that do are
+    compared exactly, in tiles. A text
     of fewer words is one shingle, and so is one of other characters only. Empty and
     null texts and rows without ``doc_id`` link with nothing. Repeated rows are copies of each
     other. An empty table gives no rows.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
+    depth = path_length(threshold)
     signed = materialize(
         keyed.where("text is not null and doc_id is not null")
-        .mapInPandas(_signed(words, path_length(threshold)), "doc_id long, key long, paths array<long>"),
-        "text-paths").where("paths is not null")
+        .mapInPandas(_signed(words, depth), "doc_id long, key long, sketch binary"), "text-sketches").where("sketch is not null")
     texts = materialize(
-        signed.groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("paths").alias("paths")),
+        signed.groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")),
         "texts")
-    steps = texts.select("key", F.explode("paths").alias("path"))
-    meeting = steps.groupBy("path").agg(F.min("key").alias("least"), F.count("*").alias("n")).where("n > 1")
-    candidates = connected_components(steps.join(meeting, "path").select(F.col("key").alias("a"), F.col("least").alias("b")))
+    candidates = _candidates(texts, depth, most_apart(threshold, TREES * depth))
     sizes = materialize(candidates.groupBy("component").agg(F.count("*").alias("n")), "candidate-sizes")
     # Small groups share a task, so that there are not as many tasks as groups.
     bundles = max(1, (sizes.where(F.col("n") <= BLOCK).agg(F.sum("n")).first()[0] or 0) // (BLOCK // 2))

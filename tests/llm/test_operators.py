@@ -106,6 +106,21 @@ def test_text_links_equal_brute_force(spark, monkeypatch, odd, empty, block):
     assert join_similar_texts(odd).count() == odd.count() and join_similar_texts(empty).count() == 0
 
 
+@pytest.mark.parametrize("sketches", [4_096, 5])
+def test_boilerplate_does_not_chain_texts_together(spark, monkeypatch, sketches):
+    monkeypatch.setattr(shingle_join, "SKETCHES", sketches)
+    shared = prose(300, 100)
+    texts = [f"{shared} {prose(i, 110)}" for i in range(301, 701)]  # 0.3 alike; about 500 pairs meet in a tree
+    texts += [t + " tail" for t in texts[:12]] + [texts[0].replace("river", "lake", n) for n in (1, 2, 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = []
+    found = shingle_join._candidates
+    monkeypatch.setattr(shingle_join, "_candidates", lambda *a: groups.append(found(*a)) or groups[0])
+    got = join_similar_texts(docs).orderBy("doc_id").toPandas()
+    assert got["n_links"].tolist() == brute_links(texts)
+    assert groups[0].groupBy("component").count().agg(F.max("count")).first()[0] <= 5
+
+
 def test_copies_without_words_are_linked(spark):
     docs = spark.createDataFrame(list(enumerate(["-----", "-----", "*****", "", ""])), "doc_id long, text string")
     got = join_similar_texts(docs).orderBy("doc_id").toPandas()
