@@ -34,7 +34,11 @@ def _unused(docs: DataFrame, name: str) -> str:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
+    """Drop documents that the quality model rejects.
+
+    Null and empty texts are scored like others. Repeated rows share their fate, as
+    the text alone decides. An empty table gives no rows.
+    """
     model = train_quality_model(docs, read_labels(spark, tables_dir))
     return docs.where(quality_score(F.col("text"), model) >= GOOD_FROM)
 
@@ -42,20 +46,31 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near-duplicates.
 
-    Documents that link with nothing stay, those without an id or a text included;
-    of repeated rows one stays.
+    Documents that link with nothing stay, empty ones included; of repeated rows one
+    stays. A document without an id stays if no other has its text, else one of them
+    does; near copies of it are not looked for. An empty table gives no rows.
     """
     key, kept_id, kept_key = (_unused(docs, c) for c in ("_key", "_kept_id", "_kept_key"))
     kept = (
         join_similar_texts(docs).where("doc_id = class_id")
         .select(F.col("doc_id").alias(kept_id), F.col("text_key").alias(kept_key)).distinct())
-    named = docs.withColumn(key, F.xxhash64("text")).where("doc_id is not null").join(
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    named, unnamed = keyed.where("doc_id is not null"), keyed.where("doc_id is null")
+    first = named.join(
         kept, (F.col("doc_id") == F.col(kept_id)) & (F.col(key) == F.col(kept_key))).dropDuplicates(["doc_id", key])
-    return named.select(*docs.columns).union(docs.where("doc_id is null"))
+    # The next stage would cut copies of a text from all of them.
+    single = unnamed.where("text != ''").dropDuplicates([key]).join(named.select(key), key, "left_anti")
+    empty = unnamed.where("coalesce(text, '') = ''")
+    return first.select(*docs.columns).union(single.select(*docs.columns)).union(empty.select(*docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 200 bytes and more that occur elsewhere; a character that is cut in two goes too."""
+    """Cut passages of 200 bytes and more that occur elsewhere; a character that is cut in two goes too.
+
+    Every row stays, if need be with an empty text. Null texts stay null. Repeated
+    rows lose what they share, so copies are to be dropped before. An empty table
+    gives no rows.
+    """
     whole_characters = F.pandas_udf(
         lambda kept: pd.Series([k if k is None else bytes(k).decode(errors="ignore") for k in kept], dtype=object), "string")
     key, cut_key, kept = (_unused(docs, c) for c in ("_key", "_cut_key", "_kept"))
@@ -65,12 +80,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take and repeat documents so that the sources have their target weights."""
+    """Take and repeat documents so that the sources have their target weights.
+
+    A null source is a source of its own. Texts without words, null and empty
+    ones included, are left out. Repeated rows share what is taken. An empty table gives no rows.
+    """
     return _recounted(mix_sources(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 1,024 tokens."""
+    """Pack what is left into sequences of 1,024 tokens.
+
+    A null or empty text is packed as its end mark alone, repeated rows as documents
+    of their own. An empty table gives no sequences.
+    """
     return pack_documents(docs)
 
 

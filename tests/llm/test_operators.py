@@ -354,3 +354,19 @@ def test_pipeline_stages_keep_columns_with_any_name(spark):
         out = stage(spark, docs, "")
         assert out.columns == docs.columns
         assert sorted(tuple(r)[3:] for r in out.collect()) == [(i, "k", i, i, "y") for i in ids]
+
+
+def test_pipeline_stages_keep_one_copy_of_texts_without_an_id(spark):
+    import corpus_pipeline
+
+    once, named, own = prose(1, 300), prose(2, 300), prose(3, 300)
+    rows = [(None, once), (None, once), (4, named), (None, named), (5, own), (5, own), (None, None), (None, ""), (6, None)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "")
+    left = {(None, once), (4, named), (5, own), (None, None), (None, ""), (6, None)}
+    for stage in (kept, corpus_pipeline.cut_repeated_passages(spark, kept, "")):
+        got = [(r.doc_id, r.text) for r in stage.collect()]
+        assert len(got) == len(left) and set(got) == left
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.mix_to_weights(spark, kept, "").collect()} == {r for r in left if r[1]}
+    for stage in (corpus_pipeline.keep_one_of_each_class, corpus_pipeline.cut_repeated_passages, corpus_pipeline.mix_to_weights):
+        assert stage(spark, docs.limit(0), "").count() == 0
