@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 #: A batch is encoded in slices of about this many bytes, and distinct pieces in groups of this many.
 SLICE, GROUP = 1 << 24, 20_000
-#: A worker remembers the tokens of about this many pieces for its next batches.
-REMEMBERED = 400_000
+#: A worker remembers the tokens of about this many pieces for its next batches, none longer than ``SHORT`` characters.
+REMEMBERED, SHORT = 200_000, 40
 #: The library that encodes by ranks refuses runs of very many blanks.
 LONG = 10_000
 _BLANK, _LETTER, _DIGIT, _SIGN = 1, 2, 3, 4
@@ -112,7 +113,7 @@ def _lists(sizes: np.ndarray, numbers: np.ndarray | pa.Array) -> pa.ListArray:
 
 
 #: Ids of pieces seen by this worker, beside each tokenizer in use.
-_known: dict[int, tuple[object, dict[str, list[int]]]] = {}
+_known: dict[int, tuple[object, dict[str, bytes]]] = {}
 
 
 @functools.cache
@@ -139,7 +140,8 @@ def encode_by_ranks(ranks_path: str, tokenizer) -> Callable[[list[str]], list[li
     return lambda pieces: [encoded(p) for p in pieces]
 
 
-def _ids(pieces: list[str], tokenizer, encode: Callable[[list[str]], list[list[int]]] | None) -> list[list[int]]:
+def _ids(pieces: list[str], tokenizer, encode: Callable[[list[str]], list[list[int]]] | None) -> tuple[np.ndarray, np.ndarray]:
+    """The number of ids of each piece, and all ids."""
     _, known = _known.setdefault(id(tokenizer), (tokenizer, {}))
     if len(known) > REMEMBERED:
         known.clear()
@@ -147,8 +149,12 @@ def _ids(pieces: list[str], tokenizer, encode: Callable[[list[str]], list[list[i
     for start in range(0, len(new), GROUP):
         group = new[start : start + GROUP]
         ids = encode(group) if encode else [e.ids for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
-        known.update(zip(group, ids, strict=True))
-    return [known[p] for p in pieces]
+        known.update(zip(group, (array("i", i).tobytes() for i in ids), strict=True))
+    held = [known[p] for p in pieces]
+    for piece in new:
+        if len(piece) > SHORT:
+            del known[piece]
+    return np.fromiter(map(len, held), np.int64, len(held)) // 4, np.frombuffer(b"".join(held), np.int32)
 
 
 def encode_batch(texts: pa.Array, tokenizer, places: bool = False, encode=None) -> pa.ListArray:
@@ -167,10 +173,9 @@ def encode_batch(texts: pa.Array, tokenizer, places: bool = False, encode=None)
         pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), data]).dictionary_encode()
     distinct = pieces.dictionary.cast(pa.string()).to_pylist()
     if places:
-        tokens = [[first for first, _ in e.offsets] for e in tokenizer.encode_batch(distinct, add_special_tokens=False)]
+        sizes, numbers = _flat([[first for first, _ in e.offsets] for e in tokenizer.encode_batch(distinct, add_special_tokens=False)])
     else:
-        tokens = _ids(distinct, tokenizer, encode)
-    sizes, numbers = _flat(tokens)
+        sizes, numbers = _ids(distinct, tokenizer, encode)
     used = pieces.indices.to_numpy()
     numbers = _lists(sizes, numbers).take(pieces.indices).flatten()
     before = np.concatenate([[0], np.cumsum(sizes[used])])
