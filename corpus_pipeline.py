@@ -7,7 +7,6 @@ Parquet and read again, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +70,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     rows lose what they share, so copies are to be dropped before. An empty table
     gives no rows.
     """
-    whole_characters = F.pandas_udf(
-        lambda kept: pd.Series([k if k is None else bytes(k).decode(errors="ignore") for k in kept], dtype=object), "string")
     key, cut_key, kept = (_unused(docs, c) for c in ("_key", "_cut_key", "_kept"))
-    cut = remove_repeats(docs).select(F.col("text_key").alias(cut_key), whole_characters("kept").alias(kept))
+    cut = remove_repeats(docs, whole_characters=True).select(F.col("text_key").alias(cut_key), F.col("kept").alias(kept))
     joined = docs.withColumn(key, F.xxhash64("text")).join(cut, F.col(key) == F.col(cut_key), "left")
     return _recounted(joined.withColumn("text", F.coalesce(kept, "text")).select(*docs.columns))
 

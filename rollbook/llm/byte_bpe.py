@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A batch is encoded in slices of about this many bytes, and distinct pieces in groups of this many.
-SLICE, GROUP = 1 << 24, 20_000
+SLICE, GROUP = 1 << 23, 20_000
 #: A worker remembers the tokens of about this many pieces for its next batches, none longer than ``SHORT`` characters.
 REMEMBERED, SHORT = 200_000, 40
 #: The library that encodes by ranks refuses runs of very many blanks.
@@ -187,12 +187,16 @@ def encode_batch(texts: pa.Array, tokenizer, places: bool = False, encode=None)
     return _lists(sizes_of_texts, numbers)
 
 
-def encode_slices(texts: pa.Array, tokenizer, places: bool = False, encode=None) -> pa.ListArray:
-    """``encode_batch`` for a batch of any size."""
+def slices(texts: pa.Array) -> list[slice]:
+    """Where to cut a batch of any size for ``encode_batch``."""
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     cuts = (np.flatnonzero(np.diff(sizes // SLICE)) + 1).tolist()
-    return pa.concat_arrays([
-        encode_batch(texts[start:stop], tokenizer, places, encode) for start, stop in zip([0, *cuts], [*cuts, len(texts)], strict=True)])
+    return [slice(start, stop) for start, stop in zip([0, *cuts], [*cuts, len(texts)], strict=True)]
+
+
+def encode_slices(texts: pa.Array, tokenizer, places: bool = False) -> pa.ListArray:
+    """``encode_batch`` for a batch of any size."""
+    return pa.concat_arrays([encode_batch(texts[part], tokenizer, places) for part in slices(texts)])
 
 
 def _encoder(path: str, places: bool):

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.byte_bpe import encode_by_ranks, encode_slices, load_tokenizer, vocabulary_file
+from rollbook.llm.byte_bpe import encode_batch, encode_by_ranks, load_tokenizer, slices, vocabulary_file
 from rollbook.session import materialize
 
 #: Ends every document.
@@ -32,14 +32,14 @@ def _checksum(ids: np.ndarray) -> int:
 def _tokenized(path: str, window: int):
     """Pieces that fill a sequence alone, rests shorter than that with all terms of their document, and each term's uses."""
 
-    def tokenized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, uses = load_tokenizer(path, special_tokens=True), np.zeros(1 << 16, np.int64)
         encode = encode_by_ranks(path.removesuffix(".json") + ".tiktoken", tokenizer)
-        for batch in batches:
+        for batch in (given[part] for given in batches for part in slices(given["text"])):
             out = []
-            encoded = encode_slices(pa.array(batch["text"], pa.string(), from_pandas=True), tokenizer, encode=encode)
+            encoded = encode_batch(batch["text"], tokenizer, encode=encode)
             ends, numbers = encoded.offsets.to_numpy(), encoded.values.to_numpy().astype(np.uint16)
-            for doc_id, key, first, end in zip(batch["doc_id"].astype(object), batch["key"], ends[:-1], ends[1:], strict=True):
+            for doc_id, key, first, end in zip(batch["doc_id"].to_pylist(), batch["key"].to_pylist(), ends[:-1], ends[1:], strict=True):
                 ids = np.append(numbers[first:end], np.uint16(END_ID))
                 whole = len(ids) // window * window
                 for start in range(0, whole, window):
@@ -50,20 +50,30 @@ def _tokenized(path: str, window: int):
                     rest = ids[whole:]
                     out.append((doc_id, len(ids), whole, len(rest), None, rest.tobytes(), key,
                                 terms.tobytes(), counts.astype(np.uint32).tobytes(), None, None))
-            yield pd.DataFrame(out, columns=_TOKENIZED_COLUMNS, dtype=object)
-        used = np.flatnonzero(uses)
-        yield pd.DataFrame(
-            [(None,) * 9 + (int(i), int(uses[i])) for i in used], columns=_TOKENIZED_COLUMNS, dtype=object)
+            yield _tokenized_rows(out)
+        yield _tokenized_rows([(None,) * 9 + (int(i), int(uses[i])) for i in np.flatnonzero(uses)])
+
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from rows(batches)
+        # The worker keeps what it holds now until its next task, which may need much memory for something else.
+        pa.default_memory_pool().release_unused()
 
     return tokenized
 
 
 _REST = "doc_id long, doc_tokens long, start long, length long, ids_crc32 long, ids binary, key long, terms binary, counts binary"
 _TOKENIZED = f"{_REST}, term int, uses long"
-_TOKENIZED_COLUMNS = [c.split()[0] for c in _TOKENIZED.split(", ")]
+_TOKENIZED_COLUMNS = pa.schema([
+    (name, {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[kind]) for name, kind in map(str.split, _TOKENIZED.split(", "))])
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+def _tokenized_rows(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(_TOKENIZED_COLUMNS)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, f.type) for c, f in zip(columns, _TOKENIZED_COLUMNS, strict=True)], schema=_TOKENIZED_COLUMNS)
+
+
 class TermWeights:
     """BM25 weights of terms in documents. ``rarity`` holds each term's weight in the whole corpus."""
 
@@ -277,7 +287,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
     """
     path = vocabulary_file(tokenizer_dir)
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
-    tokens = materialize(keyed.mapInPandas(_tokenized(path, window), _TOKENIZED), "tokens")
+    tokens = materialize(keyed.mapInArrow(_tokenized(path, window), _TOKENIZED), "tokens")
     count, mean_length = tokens.where("start = 0").agg(F.count("*"), F.coalesce(F.avg("doc_tokens"), F.lit(1.0))).first()
     # One row per entry of the vocabulary, however large the corpus.
     uses = np.zeros(1 << 16)

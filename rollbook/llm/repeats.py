@@ -134,7 +134,7 @@ def _cut_out(length: int):
     return cut_out
 
 
-def _without(length: int):
+def _without(length: int, whole_characters: bool):
     def without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -146,13 +146,14 @@ def _without(length: int):
                     edges[r["first"] + r["count"] - 1 + length] -= 1
                 removed = np.cumsum(edges)[:-1] > 0
                 spans = int((np.diff(removed.astype(np.int8), prepend=0) == 1).sum())
-                out.append((key, int(removed.sum()), spans, data[~removed].tobytes()))
+                kept = data[~removed].tobytes()
+                out.append((key, int(removed.sum()), spans, kept.decode(errors="ignore") if whole_characters else kept))
             yield pd.DataFrame(out, columns=["key", "n_removed", "n_spans", "kept"])
 
     return without
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = False) -> DataFrame:
     """Cut every byte that lies in a ``length``-byte string that also starts elsewhere.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Texts are judged as
@@ -160,8 +161,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     repeated inside one document counts. Returns a row per text from which something
     was cut: ``text_key`` (``xxhash64`` of the text), ``n_removed``, ``n_spans`` (runs
     of removed bytes) and ``kept`` (the remaining bytes, which may start or end inside
-    a character). Equal texts of ``length`` bytes or more are removed whole, repeated
-    rows included. Null, empty and shorter texts are never cut.
+    a character; with ``whole_characters`` a string without what is left of those).
+    Equal texts of ``length`` bytes or more are removed whole, repeated rows included.
+    Null, empty and shorter texts are never cut.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key")).where(F.octet_length("text") >= length)
     every_run = materialize(
@@ -214,5 +216,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     compared = texts.where(F.size("ends") > 0).join(found, "key", "left").select("key", "text", F.concat(starts, more).alias("runs"))
     return (
         settled.union(compared).where(F.size("runs") > 0)
-        .mapInPandas(_without(length), "key long, n_removed long, n_spans long, kept binary")
+        .mapInPandas(
+            _without(length, whole_characters),
+            f"key long, n_removed long, n_spans long, kept {'string' if whole_characters else 'binary'}")
         .withColumnRenamed("key", "text_key"))

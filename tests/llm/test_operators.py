@@ -370,3 +370,18 @@ def test_pipeline_stages_keep_one_copy_of_texts_without_an_id(spark):
     assert {(r.doc_id, r.text) for r in corpus_pipeline.mix_to_weights(spark, kept, "").collect()} == {r for r in left if r[1]}
     for stage in (corpus_pipeline.keep_one_of_each_class, corpus_pipeline.cut_repeated_passages, corpus_pipeline.mix_to_weights):
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_cut_passages_leave_whole_characters_in_one_python_step(spark, capsys):
+    import corpus_pipeline
+
+    # "é" and "ũ" share their last byte only, so the passage begins inside a character.
+    shared = prose(1, 60)
+    texts = ["one \u00e9" + shared + "1 a", "two \u0169" + shared + "2 b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: "one 1 a", 1: "two 2 b"}
+    cut.explain()
+    plan = capsys.readouterr().out
+    # Two steps in one task would be two Python processes, both of which stay.
+    assert "MapInPandas" in plan and "EvalPython" not in plan
